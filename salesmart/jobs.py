@@ -11,9 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import hashlib
+import os
+
 from salesmart.operators import inspect, quality
-from salesmart.plans import analytics, normalize, reconcile, reports, star
-from salesmart.sources import files, rows, tables
+from salesmart.plans import analytics, loads, normalize, reconcile, reports, star
+from salesmart.schema import NORMALIZED
+from salesmart.sources import documents, files, rows, store, tables
 
 
 def _staged(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,6 +48,31 @@ def build_reps(spark: SparkSession, folder: str) -> DataFrame:
     return _reps(spark, folder)
 
 
+def warehouse_for(spark: SparkSession, folder: str) -> str:
+    """The warehouse folder of the tables loaded from one input folder."""
+    tag = hashlib.sha1(os.path.abspath(folder).encode("utf-8")).hexdigest()[:12]
+    return store.warehouse_root(spark, f"{os.path.basename(os.path.normpath(folder))}-{tag}")
+
+
+# Second feed: raw XML documents
+
+
+def scan_reps_xml(spark: SparkSession, folder: str) -> DataFrame:
+    return documents.scan_reps(tables.roster_files(spark, folder))
+
+
+def scan_txns_xml(spark: SparkSession, folder: str) -> DataFrame:
+    return documents.scan_txns(tables.txn_files(spark, folder))
+
+
+def tag_source_file(spark: SparkSession, folder: str) -> DataFrame:
+    return documents.count_txn_elements(tables.txn_files(spark, folder))
+
+
+def stage_both_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    return _staged(spark, folder).unionByName(scan_txns_xml(spark, folder))
+
+
 # Normalised layer
 
 
@@ -106,6 +135,27 @@ def build_rep_facts(spark: SparkSession, folder: str) -> DataFrame:
     ).df
 
 
+# Stored tables
+
+
+def load_normalized(spark: SparkSession, folder: str) -> DataFrame:
+    """Validate and write the six normalised tables; returns the stored sales."""
+    return loads.load_normalized(_staged(spark, folder), _reps(spark, folder), warehouse_for(spark, folder))
+
+
+def load_star(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the first load, then build, validate and write the star; returns rep facts."""
+    root = warehouse_for(spark, folder)
+    loads.load_normalized(_staged(spark, folder), _reps(spark, folder), root)
+    return loads.load_star(spark, root)
+
+
+def refresh_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the stored reps table with the current roster; returns it as stored."""
+    path = store.table_location(warehouse_for(spark, folder), "normalized", "reps")
+    return store.refresh_table(_reps(spark, folder), NORMALIZED["reps"], path)
+
+
 # Analytical queries
 
 
@@ -181,6 +231,16 @@ def quarter_chart_series(spark: SparkSession, folder: str) -> DataFrame:
     return reports.quarter_chart_series(analytics.sales_by_year_quarter(_measures(spark, folder)))
 
 
+def sales_report(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """Top reps per year, sales by year and region and by year and quarter, with charts."""
+    measures = _measures(spark, folder)
+    return reports.sales_report(
+        analytics.top_reps_per_year(measures, k),
+        analytics.sales_by_year_region(measures),
+        analytics.sales_by_year_quarter(measures),
+    )
+
+
 # Data quality
 
 

@@ -7,7 +7,7 @@ shape plotting libraries take for grouped bars and multi-line charts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions import format_thousands
@@ -66,3 +66,63 @@ QUARTER_HEADINGS = {
     "totalSales": "Total Sales (USD)",
     "totalUnits": "Total Units",
 }
+
+
+
+def _section(
+    name: str, order: int, df: DataFrame, headings: dict[str, str], numeric: list[str], sort: list
+) -> DataFrame:
+    """Lines of one report section, numbered in display order.
+
+    Each line is a JSON object of heading to displayed text. Sections hold one
+    row per year and group, so numbering them is a small sort.
+    """
+    cols = [
+        (format_thousands(c) if c in numeric else F.col(c).cast("string")).alias(h)
+        for c, h in headings.items()
+    ]
+    return df.select(
+        F.lit(order).alias("sectionNo"),
+        F.lit(name).alias("section"),
+        F.row_number().over(Window.orderBy(*sort)).alias("rowNo"),
+        F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}).alias("row"),
+    )
+
+
+def _chart_section(name: str, order: int, series: DataFrame) -> DataFrame:
+    sort = [F.col("measure"), F.col("series").asc_nulls_first(), F.col("x").asc_nulls_first()]
+    return series.select(
+        F.lit(order).alias("sectionNo"),
+        F.lit(name).alias("section"),
+        F.row_number().over(Window.orderBy(*sort)).alias("rowNo"),
+        F.to_json(F.struct("measure", "x", "series", "value")).alias("row"),
+    )
+
+
+def sales_report(top_reps: DataFrame, by_region: DataFrame, by_quarter: DataFrame) -> DataFrame:
+    """The whole sales report: three formatted tables and two chart datasets.
+
+    One row per displayed line: ``sectionNo``, ``section``, ``rowNo`` and ``row``.
+    """
+    year = F.col("year").asc_nulls_first()
+    sections = [
+        _section(
+            "Top reps per year", 1, top_reps, TOP_REPS_HEADINGS,
+            ["totalSales", "totalUnits", "totalTxns"],
+            [year, F.desc("totalSales"), F.col("rID").asc_nulls_first()],
+        ),
+        _section(
+            "Sales by year and region", 2, by_region, REGION_HEADINGS,
+            ["totalSales", "totalUnits"], [year, F.col("territory").asc_nulls_first()],
+        ),
+        _section(
+            "Sales by year and quarter", 3, by_quarter, QUARTER_HEADINGS,
+            ["totalSales", "totalUnits"], [year, F.col("quarter").asc_nulls_first()],
+        ),
+        _chart_section("Chart: sales by region", 4, region_chart_series(by_region)),
+        _chart_section("Chart: sales by quarter", 5, quarter_chart_series(by_quarter)),
+    ]
+    report = sections[0]
+    for section in sections[1:]:
+        report = report.unionByName(section)
+    return report.orderBy("sectionNo", "rowNo")

@@ -32,8 +32,12 @@ def stage_txns(txn_rows: DataFrame) -> DataFrame:
     Text columns are copied verbatim (never trimmed or case-folded); numbers and
     dates that do not parse become null. ``sourceFile`` is the file's base name.
     """
-    kept = txn_rows.where(matches("file_name", TXNS_FILE_PATTERN))
-    staged = kept.select(
+    return cast_txns(txn_rows.where(matches("file_name", TXNS_FILE_PATTERN)))
+
+
+def cast_txns(txn_rows: DataFrame) -> DataFrame:
+    """Cast transaction element text (the ``txn_rows`` columns) to staged sales."""
+    staged = txn_rows.select(
         numeral_to_int("txn_id").alias("txnID"),
         clean_rep_id("rep_id").alias("repID"),
         F.col("customer"),

@@ -26,3 +26,11 @@ def roster_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def txn_rows(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "txn_rows")
+
+
+def roster_files(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "roster_files")
+
+
+def txn_files(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "txn_files")
