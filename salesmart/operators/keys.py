@@ -14,7 +14,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.session import checkpoint_dir
@@ -24,13 +24,19 @@ _PART = "_salesmart_part"
 _OFFSET = "_salesmart_offset"
 _POSITION_BITS = 33
 
+# Largest distinct set numbered by one window in a single task; sorting this many
+# lookup values in one task takes well under a second.
+SINGLE_TASK_ROWS = 200_000
+
 
 @dataclass(frozen=True)
 class Keyed:
-    """A table with its generated key, and its exact row count."""
+    """A table with its generated key, its exact row count and, when measured, the
+    total size of its values in bytes."""
 
     df: DataFrame
     rows: int
+    value_bytes: int | None = None
 
 
 def _ascending(c: Column | str) -> Column:
@@ -78,6 +84,23 @@ def with_dense_ids(
     return Keyed(numbered.select(*out_cols), total)
 
 
-def distinct_with_ids(df: DataFrame, columns: list[str], id_col: str) -> Keyed:
-    """Distinct rows of ``columns`` numbered 1..n in their ascending order."""
-    return with_dense_ids(df.select(*columns).distinct(), columns, id_col)
+def distinct_with_ids(
+    df: DataFrame, columns: list[str], id_col: str, single_task_rows: int = SINGLE_TASK_ROWS
+) -> Keyed:
+    """Distinct rows of ``columns`` numbered 1..n in their ascending order.
+
+    The distinct rows are counted first. Up to ``single_task_rows`` of them are
+    numbered by one ``row_number()`` window: the rows are distinct on the whole
+    sort key, so the numbering is the same on every recomputation and needs no
+    checkpoint. Larger sets take the distributed path of ``with_dense_ids``.
+    """
+    distinct = df.select(*columns).distinct()
+    width = sum(F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in columns)
+    stats = distinct.agg(F.count(F.lit(1)), F.sum(width)).first()
+    rows, value_bytes = stats[0], stats[1] or 0
+    if rows > single_task_rows:
+        keyed = with_dense_ids(distinct, columns, id_col)
+        return Keyed(keyed.df, keyed.rows, value_bytes)
+    window = Window.orderBy(*[_ascending(c) for c in columns])
+    numbered = distinct.select(F.row_number().over(window).cast("bigint").alias(id_col), *columns)
+    return Keyed(numbered, rows, value_bytes)

@@ -1,8 +1,8 @@
 """Replacing text values by the ids of a lookup table.
 
 Lookups match exactly and null matches null, so no row is lost. A lookup is
-broadcast only when its exact row count, known from key assignment, is under the
-limit; a larger one is joined by shuffle, where adaptive execution splits skewed
+broadcast only when its exact row count and value size, known from key assignment,
+are under the limits; a larger one is joined by shuffle, where adaptive execution splits skewed
 keys.
 """
 
@@ -15,13 +15,16 @@ from pyspark.sql import functions as F
 
 from salesmart.operators.keys import Keyed
 
-# Largest lookup, in rows, that is broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest lookup broadcast to every task: at most this many rows and, when the
+# size of its values is known, at most this many bytes of them.
+BROADCAST_ROW_LIMIT = 1_000_000
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
 
 def sized_broadcast(keyed: Keyed, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """The lookup with a broadcast hint when its row count is within ``limit``."""
-    return F.broadcast(keyed.df) if keyed.rows <= limit else keyed.df
+    """The lookup with a broadcast hint when it is within both size limits."""
+    small = keyed.rows <= limit and (keyed.value_bytes is None or keyed.value_bytes <= BROADCAST_BYTE_LIMIT)
+    return F.broadcast(keyed.df) if small else keyed.df
 
 
 def attach_id(

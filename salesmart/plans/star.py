@@ -32,7 +32,7 @@ def build_dim_date(staged: DataFrame) -> Keyed:
         F.year("saleDate").alias("year"),
         F.quarter("saleDate").alias("quarter"),
     )
-    return Keyed(df.to(STAR["dimDate"].schema), keyed.rows)
+    return Keyed(df.to(STAR["dimDate"].schema), keyed.rows, keyed.value_bytes)
 
 
 def build_dim_region(reps: DataFrame) -> Keyed:
@@ -42,7 +42,7 @@ def build_dim_region(reps: DataFrame) -> Keyed:
 
 def build_dim_product(products: Keyed) -> Keyed:
     """The products lookup copied with its ids unchanged."""
-    return Keyed(products.df.select("pID", "productName"), products.rows)
+    return Keyed(products.df.select("pID", "productName"), products.rows, products.value_bytes)
 
 
 def build_dim_rep(reps: DataFrame) -> DataFrame:

@@ -2,19 +2,23 @@
 
 import random
 
+import pytest
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from salesmart.operators.keys import distinct_with_ids, with_dense_ids
 
 
-def test_distinct_ids_equal_row_number_over_sorted_distinct(spark):
+@pytest.mark.parametrize("single_task_rows", [0, 1_000_000])
+def test_distinct_ids_equal_row_number_over_sorted_distinct(spark, single_task_rows):
     rng = random.Random(7)
     # Repeated keys, nulls and one hot value holding a third of the rows.
     values = [(rng.choice(["a", "b", "B", " a", None, "é"]), rng.randint(0, 5)) for _ in range(3000)]
     values += [("hot", 1)] * 1500
     df = spark.createDataFrame(values, "k string, n int").repartition(7)
-    keyed = distinct_with_ids(df, ["k", "n"], "id")
+    # Both the distributed path and the single-window path.
+    keyed = distinct_with_ids(df, ["k", "n"], "id", single_task_rows=single_task_rows)
     brute = df.distinct().withColumn(
         "id", F.row_number().over(Window.orderBy(F.col("k").asc_nulls_first(), F.col("n").asc_nulls_first()))
     )
