@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 # an optional exponent, surrounding white space allowed.
 NUMERAL = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
-# Month/day/year with one- or two-digit month and day and a four-digit year.
-US_DATE = r"^\s*([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\s*$"
+# Month/day/year with one- or two-digit month and day and a four-digit year,
+# surrounding white space allowed; the group is the date without it.
+US_DATE = r"^\s*([0-9]{1,2}/[0-9]{1,2}/[0-9]{4})\s*$"
 
 # Wide enough to hold any numeral that can still truncate into the int range.
 _WIDE_DECIMAL = "decimal(38,18)"
@@ -64,10 +65,8 @@ def parse_us_date(c: Column | str) -> Column:
 
     '4/6/2022' and '04/06/2022' parse; '2/30/2021', '4/6/22' and '2022-04-06' do not.
     """
-    c = _col(c)
-    parts = [F.regexp_extract(c, US_DATE, i) for i in (1, 2, 3)]
-    text = F.concat_ws("/", *parts)
-    return F.when(c.rlike(US_DATE), F.try_to_date(text, "M/d/yyyy"))
+    # A text that does not match extracts as '', which does not parse either.
+    return F.try_to_date(F.regexp_extract(_col(c), US_DATE, 1), "M/d/yyyy")
 
 
 def calendar_quarter(c: Column | str) -> Column:

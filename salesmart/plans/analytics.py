@@ -50,12 +50,6 @@ def _total_txns() -> Column:
     return F.sum("txns").cast("bigint").alias("totalTxns")
 
 
-def _rep_name() -> list[Column]:
-    # One name per rID even if a roster repeats an id with different names.
-    name = F.min(F.struct("firstName", "surName")).alias("_name")
-    return [name]
-
-
 def _rank_desc(measure: str, partition: list[str]) -> Column:
     return F.rank().over(
         W.partitionBy(*partition).orderBy(F.col(measure).desc_nulls_last())
@@ -66,8 +60,17 @@ def rep_year_totals(measures: DataFrame, dated_only: bool = False) -> DataFrame:
     """Revenue, units and sale count per (year, rID) with the rep's name."""
     if dated_only:
         measures = measures.where(F.col("year").isNotNull())
-    totals = measures.groupBy("year", "rID").agg(
-        _total_sales(), _total_units(), _total_txns(), *_rep_name()
+    # Sum per rep and name first, with hash aggregation over every sale; only the
+    # small per-name totals are then merged into one row per rID, taking the least
+    # (firstName, surName) when a roster repeats an id under different names.
+    by_name = measures.groupBy("year", "rID", "firstName", "surName").agg(
+        F.sum("sales").alias("sales"), F.sum("units").alias("units"), F.sum("txns").alias("txns")
+    )
+    totals = by_name.groupBy("year", "rID").agg(
+        _total_sales(),
+        _total_units(),
+        _total_txns(),
+        F.min(F.struct("firstName", "surName")).alias("_name"),
     )
     return totals.select(
         F.col("year").cast("int").alias("year"),
