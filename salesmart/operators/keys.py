@@ -90,9 +90,10 @@ def distinct_with_ids(
     """Distinct rows of ``columns`` numbered 1..n in their ascending order.
 
     The distinct rows are counted first. Up to ``single_task_rows`` of them are
-    numbered by one ``row_number()`` window: the rows are distinct on the whole
-    sort key, so the numbering is the same on every recomputation and needs no
-    checkpoint. Larger sets take the distributed path of ``with_dense_ids``.
+    numbered by one ``row_number()`` window (the rows are distinct on the whole
+    sort key, so the numbering is deterministic) and checkpointed, so every later
+    use reads the small result instead of recomputing it. Larger sets take the
+    distributed path of ``with_dense_ids``.
     """
     distinct = df.select(*columns).distinct()
     width = sum(F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in columns)
@@ -101,6 +102,7 @@ def distinct_with_ids(
     if rows > single_task_rows:
         keyed = with_dense_ids(distinct, columns, id_col)
         return Keyed(keyed.df, keyed.rows, value_bytes)
+    checkpoint_dir(df.sparkSession)
     window = Window.orderBy(*[_ascending(c) for c in columns])
     numbered = distinct.select(F.row_number().over(window).cast("bigint").alias(id_col), *columns)
-    return Keyed(numbered, rows, value_bytes)
+    return Keyed(numbered.checkpoint(eager=True), rows, value_bytes)
