@@ -259,3 +259,53 @@ def peak_quarters(by_quarter: DataFrame) -> DataFrame:
         _rank_desc("totalSales", ["year"]).alias("salesRank"),
         _rank_desc("totalUnits", ["year"]).alias("unitsRank"),
     )
+
+
+def rep_fact_measures(
+    rep_facts: DataFrame, dim_date: DataFrame, dim_rep: DataFrame, dim_product: DataFrame
+) -> DataFrame:
+    """Measures frame of the stored rep facts: one row per (date, rep, product).
+
+    Reading the facts instead of every sale makes each query scan the daily
+    aggregates. A roster that repeats an rID under several names gives one name
+    per rID (the least), so joining the names never repeats a fact. Territory is
+    not part of the rep facts and is null here.
+    """
+    names = dim_rep.groupBy("rID").agg(F.min(F.struct("firstName", "surName")).alias("_n"))
+    names = F.broadcast(names.select("rID", "_n.firstName", "_n.surName"))
+    facts = rep_facts.join(dim_date, "dateID").join(names, "rID").join(dim_product, "pID")
+    return facts.select(
+        "year",
+        "quarter",
+        "saleDate",
+        "rID",
+        "firstName",
+        "surName",
+        F.lit(None).cast("string").alias("territory"),
+        F.col("productName").alias("product"),
+        F.col("totalSales").alias("sales"),
+        F.col("totalUnits").alias("units"),
+        F.col("totalTxns").alias("txns"),
+    )
+
+
+def region_fact_measures(sales_facts: DataFrame, dim_date: DataFrame, dim_region: DataFrame) -> DataFrame:
+    """Measures frame of the stored region facts: one row per (date, territory).
+
+    Serves the queries by year, quarter and territory; rep, product and the sale
+    count are not part of these facts and are null here.
+    """
+    facts = sales_facts.join(dim_date, "dateID").join(dim_region, "regionID")
+    return facts.select(
+        "year",
+        "quarter",
+        "saleDate",
+        F.lit(None).cast("int").alias("rID"),
+        F.lit(None).cast("string").alias("firstName"),
+        F.lit(None).cast("string").alias("surName"),
+        "territory",
+        F.lit(None).cast("string").alias("product"),
+        F.col("totalSales").alias("sales"),
+        F.col("totalUnits").alias("units"),
+        F.lit(None).cast("bigint").alias("txns"),
+    )
