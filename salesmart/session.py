@@ -13,11 +13,14 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Settings for the warehouse jobs: adaptive execution with skew-join splitting and
-# partition coalescing, UTC session time, RocksDB state for streaming aggregation.
+# partition coalescing towards 256 MB shuffle partitions (set spark.sql.shuffle.partitions
+# high for large inputs and let coalescing reduce it), UTC session time, RocksDB state
+# for streaming aggregation.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.streaming.stateStore.providerClass": (
