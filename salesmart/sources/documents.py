@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from salesmart.sources.files import (
     REPS_FILE_PATTERN,
     TXNS_FILE_PATTERN,
+    decoded_name,
     first_matching_name,
     matches,
 )
@@ -154,7 +155,7 @@ def read_xml_folder(spark: SparkSession, folder: str, glob: str) -> DataFrame:
     """
     docs = spark.read.option("pathGlobFilter", glob).text(folder, wholetext=True)
     return docs.select(
-        F.col("_metadata.file_name").alias("file_name"),
+        decoded_name(F.col("_metadata.file_name")).alias("file_name"),
         F.col("value").alias("body"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
     )

@@ -70,6 +70,15 @@ def discover_files(roster_rows: DataFrame, txn_rows: DataFrame) -> DataFrame:
     return file_roles(roster_rows.select("file_name"), txn_rows.select("file_name"))
 
 
+def decoded_name(encoded: Column) -> Column:
+    """The base name as stored on disk, from the percent-encoded name Spark reports.
+
+    ``_metadata.file_name`` and listing paths percent-encode characters such as the
+    space; a literal '+' must survive the decoding, so it is encoded first.
+    """
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+
+
 def list_folder(spark: SparkSession, folder: str, glob: str | None = None) -> DataFrame:
     """Files of a folder: base name, path, length and modification time.
 
@@ -85,7 +94,5 @@ def list_folder(spark: SparkSession, folder: str, glob: str | None = None) -> Da
 
 def discover_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Roles of the files of one folder holding both rosters and transaction files."""
-    names = list_folder(spark, folder).select(
-        F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
-    )
+    names = list_folder(spark, folder).select(decoded_name(F.col("file_name")).alias("file_name"))
     return file_roles(names, names)

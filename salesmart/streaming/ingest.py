@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.schema import STAGED_TXNS
 from salesmart.sources.documents import txn_elements
-from salesmart.sources.files import TXNS_FILE_GLOB, TXNS_FILE_PATTERN, matches
+from salesmart.sources.files import TXNS_FILE_GLOB, TXNS_FILE_PATTERN, decoded_name, matches
 from salesmart.sources.rows import cast_txns
 
 
@@ -32,7 +32,7 @@ def arriving_txn_documents(spark: SparkSession, inbox: str, files_per_batch: int
         .load(inbox)
     )
     named = docs.select(
-        F.col("_metadata.file_name").alias("file_name"),
+        decoded_name(F.col("_metadata.file_name")).alias("file_name"),
         F.col("value").alias("body"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
     )

@@ -91,3 +91,12 @@ def test_scan_reps_takes_first_roster_at_any_depth(spark):
 def test_scan_reps_fails_without_roster(spark):
     with pytest.raises(Exception):
         documents.scan_reps(_docs(spark, [("teamDirectory.xml", "<x/>")])).collect()
+
+
+def test_folder_read_opens_only_matching_files_with_plain_names(spark, tmp_path):
+    for name, body in (("pharmaSalesTxn-2022 a+b.xml", TXNS), ("pharmaSalesTxn-x.xml.part", "<txns><tx"),
+                       ("stockLevels-1.xml", "<stock/>")):
+        (tmp_path / name).write_text(body, encoding="utf-8")
+    docs = documents.read_xml_folder(spark, str(tmp_path), "*pharmaSalesTxn*.xml")
+    assert [r.file_name for r in docs.collect()] == ["pharmaSalesTxn-2022 a+b.xml"]
+    assert documents.scan_txns(docs).count() == 4

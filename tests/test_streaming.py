@@ -93,3 +93,27 @@ def test_rep_facts_update_groups_when_late_files_arrive(spark, folder):
         (datetime.date(2022, 3, 1), 1, "P"): (Decimal("1.00"), 1, 1),
     }
     assert rep_facts.read_rep_facts(spark, table).groupBy(*rep_facts.KEYS).count().where(F.col("count") > 1).count() == 0
+
+
+def test_upsert_is_idempotent_when_a_batch_is_applied_twice(spark, folder):
+    table = os.path.join(folder, "facts")
+    rep_facts.ensure_table(spark, table)
+    rows = [
+        (datetime.date(2022, 1, 5), 1, "P", Decimal("10.00"), 2, 1),
+        (datetime.date(2022, 2, 1), 1, None, None, None, 1),
+        (None, 2, "Q", Decimal("1.00"), 1, 1),
+    ]
+    first = spark.createDataFrame(rows, rep_facts.REP_FACTS_STREAM)
+    rep_facts.upsert(first, table)
+    # A later batch changes one group; applying it twice (a retried batch) gives the same table.
+    changed = spark.createDataFrame([(datetime.date(2022, 1, 5), 1, "P", Decimal("12.00"), 3, 2)], rep_facts.REP_FACTS_STREAM)
+    rep_facts.upsert(changed, table)
+    once = Counter(tuple(r) for r in rep_facts.read_rep_facts(spark, table).collect())
+    rep_facts.upsert(changed, table)
+    twice = Counter(tuple(r) for r in rep_facts.read_rep_facts(spark, table).collect())
+    assert once == twice
+    assert once == Counter([
+        (datetime.date(2022, 1, 5), 1, "P", Decimal("12.00"), 3, 2),
+        (datetime.date(2022, 2, 1), 1, None, None, None, 1),
+        (None, 2, "Q", Decimal("1.00"), 1, 1),
+    ])
