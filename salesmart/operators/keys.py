@@ -84,25 +84,32 @@ def with_dense_ids(
     return Keyed(numbered.select(*out_cols), total)
 
 
-def distinct_with_ids(
-    df: DataFrame, columns: list[str], id_col: str, single_task_rows: int = SINGLE_TASK_ROWS
+def unique_with_ids(
+    df: DataFrame, order: list[str], id_col: str, single_task_rows: int = SINGLE_TASK_ROWS
 ) -> Keyed:
-    """Distinct rows of ``columns`` numbered 1..n in their ascending order.
+    """Number rows that are unique on ``order`` 1..n in its ascending order.
 
-    The distinct rows are counted first. Up to ``single_task_rows`` of them are
-    numbered by one ``row_number()`` window (the rows are distinct on the whole
-    sort key, so the numbering is deterministic) and checkpointed, so every later
-    use reads the small result instead of recomputing it. Larger sets take the
-    distributed path of ``with_dense_ids``.
+    The rows are counted first. Up to ``single_task_rows`` of them are numbered by
+    one ``row_number()`` window (unique on the whole sort key, so the numbering is
+    deterministic) and checkpointed, so every later use reads the small result
+    instead of recomputing it. Larger sets take the distributed path of
+    ``with_dense_ids``. The size of the order columns' values is measured too.
     """
-    distinct = df.select(*columns).distinct()
-    width = sum(F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in columns)
-    stats = distinct.agg(F.count(F.lit(1)), F.sum(width)).first()
+    width = sum(F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in order)
+    stats = df.agg(F.count(F.lit(1)), F.sum(width)).first()
     rows, value_bytes = stats[0], stats[1] or 0
     if rows > single_task_rows:
-        keyed = with_dense_ids(distinct, columns, id_col)
+        keyed = with_dense_ids(df, order, id_col)
         return Keyed(keyed.df, keyed.rows, value_bytes)
     checkpoint_dir(df.sparkSession)
-    window = Window.orderBy(*[_ascending(c) for c in columns])
-    numbered = distinct.select(F.row_number().over(window).cast("bigint").alias(id_col), *columns)
+    window = Window.orderBy(*[_ascending(c) for c in order])
+    others = [c for c in df.columns if c != id_col]
+    numbered = df.select(F.row_number().over(window).cast("bigint").alias(id_col), *others)
     return Keyed(numbered.checkpoint(eager=True), rows, value_bytes)
+
+
+def distinct_with_ids(
+    df: DataFrame, columns: list[str], id_col: str, single_task_rows: int = SINGLE_TASK_ROWS
+) -> Keyed:
+    """Distinct rows of ``columns`` numbered 1..n in their ascending order."""
+    return unique_with_ids(df.select(*columns).distinct(), columns, id_col, single_task_rows)

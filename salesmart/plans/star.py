@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.operators.keys import Keyed, distinct_with_ids, with_dense_ids
+from salesmart.operators.keys import Keyed, distinct_with_ids, unique_with_ids
 from salesmart.operators.lookups import attach_id
 from salesmart.schema import STAR
 
@@ -64,7 +64,8 @@ def build_sales_facts(matched: DataFrame, dim_date: Keyed, dim_region: Keyed) ->
     groups = attach_id(groups, dim_date, {"saleDate": "saleDate"}, "dateID")
     groups = attach_id(groups, dim_region, {"territory": "territory"}, "regionID")
     facts = groups.select("dateID", "regionID", "totalSales", "totalUnits")
-    keyed = with_dense_ids(facts, ["dateID", "regionID"], "sfID")
+    # One row per (dateID, regionID) group, so the order is a unique key.
+    keyed = unique_with_ids(facts, ["dateID", "regionID"], "sfID")
     return Keyed(keyed.df.to(STAR["sales_facts"].schema), keyed.rows)
 
 
@@ -76,5 +77,6 @@ def build_rep_facts(matched: DataFrame, dim_date: Keyed, products: Keyed) -> Key
     groups = attach_id(groups, products, {"product": "productName"}, "pID")
     groups = attach_id(groups, dim_date, {"saleDate": "saleDate"}, "dateID")
     facts = groups.select("dateID", "rID", "pID", "totalSales", "totalUnits", "totalTxns")
-    keyed = with_dense_ids(facts, ["dateID", "rID", "pID"], "rfID")
+    # One row per (dateID, rID, pID) group, so the order is a unique key.
+    keyed = unique_with_ids(facts, ["dateID", "rID", "pID"], "rfID")
     return Keyed(keyed.df.to(STAR["rep_facts"].schema), keyed.rows)
