@@ -59,15 +59,26 @@ def build_lookups(staged: DataFrame) -> Lookups:
     )
 
 
-def _sales(staged: DataFrame, lookups: Lookups, customer_pairs: dict[str, str]) -> Keyed:
-    # Arrival position, taken before any shuffle, only spreads runs of identical
-    # rows over several sort partitions; ids among identical rows are arbitrary.
+def sales_rows(
+    staged: DataFrame, lookups: Lookups, customer_pairs: dict[str, str] | None = None
+) -> DataFrame:
+    """Staged sales with their lookup ids, before ``sID`` is assigned.
+
+    Carries an arrival position, taken before any shuffle, that only spreads runs
+    of identical rows over several sort partitions when the ids are assigned.
+    """
+    pairs = customer_pairs or {"customer": "customerName", "country": "country"}
     rows = staged.withColumn(_ARRIVAL, F.monotonically_increasing_id())
-    rows = attach_id(rows, lookups.customers, customer_pairs, "cID")
+    rows = attach_id(rows, lookups.customers, pairs, "cID")
     rows = attach_id(rows, lookups.products, {"product": "productName"}, "pID")
     rows = attach_id(rows, lookups.currencies, {"currency": "currency"}, "cuID")
     rows = attach_id(rows, lookups.sources, {"sourceFile": "sourceFile"}, "sourceID")
-    sales = rows.select(*NORMALIZED["sales"].columns[1:], _ARRIVAL)
+    return rows.select(*NORMALIZED["sales"].columns[1:], _ARRIVAL)
+
+
+def _sales(staged: DataFrame, lookups: Lookups, customer_pairs: dict[str, str]) -> Keyed:
+    # Ids among identical rows are arbitrary.
+    sales = sales_rows(staged, lookups, customer_pairs)
     keyed = with_dense_ids(sales, SALES_ORDER, "sID", tiebreak=[_ARRIVAL])
     return Keyed(keyed.df.select(*NORMALIZED["sales"].columns), keyed.rows)
 

@@ -58,25 +58,35 @@ def _sums(*extra):
     ]
 
 
-def build_sales_facts(matched: DataFrame, dim_date: Keyed, dim_region: Keyed) -> Keyed:
-    """Revenue and units per sale date and rep territory, keyed to both dimensions."""
+def sales_fact_rows(matched: DataFrame, dim_date: Keyed, dim_region: Keyed) -> DataFrame:
+    """The region facts with their dimension keys, before ``sfID`` is assigned."""
     groups = matched.groupBy("saleDate", "territory").agg(*_sums())
     groups = attach_id(groups, dim_date, {"saleDate": "saleDate"}, "dateID")
     groups = attach_id(groups, dim_region, {"territory": "territory"}, "regionID")
-    facts = groups.select("dateID", "regionID", "totalSales", "totalUnits")
+    return groups.select("dateID", "regionID", "totalSales", "totalUnits")
+
+
+def build_sales_facts(matched: DataFrame, dim_date: Keyed, dim_region: Keyed) -> Keyed:
+    """Revenue and units per sale date and rep territory, keyed to both dimensions."""
+    facts = sales_fact_rows(matched, dim_date, dim_region)
     # One row per (dateID, regionID) group, so the order is a unique key.
     keyed = unique_with_ids(facts, ["dateID", "regionID"], "sfID")
     return Keyed(keyed.df.to(STAR["sales_facts"].schema), keyed.rows)
 
 
-def build_rep_facts(matched: DataFrame, dim_date: Keyed, products: Keyed) -> Keyed:
-    """Revenue, units and sale count per sale date, rep and product."""
+def rep_fact_rows(matched: DataFrame, dim_date: Keyed, products: Keyed) -> DataFrame:
+    """The rep facts with their dimension keys, before ``rfID`` is assigned."""
     groups = matched.groupBy("saleDate", "rID", "product").agg(
         *_sums(F.count(F.lit(1)).alias("totalTxns"))
     )
     groups = attach_id(groups, products, {"product": "productName"}, "pID")
     groups = attach_id(groups, dim_date, {"saleDate": "saleDate"}, "dateID")
-    facts = groups.select("dateID", "rID", "pID", "totalSales", "totalUnits", "totalTxns")
+    return groups.select("dateID", "rID", "pID", "totalSales", "totalUnits", "totalTxns")
+
+
+def build_rep_facts(matched: DataFrame, dim_date: Keyed, products: Keyed) -> Keyed:
+    """Revenue, units and sale count per sale date, rep and product."""
+    facts = rep_fact_rows(matched, dim_date, products)
     # One row per (dateID, rID, pID) group, so the order is a unique key.
     keyed = unique_with_ids(facts, ["dateID", "rID", "pID"], "rfID")
     return Keyed(keyed.df.to(STAR["rep_facts"].schema), keyed.rows)
