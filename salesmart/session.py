@@ -14,8 +14,7 @@ from pyspark.sql import SparkSession
 
 # Settings for the warehouse jobs: adaptive execution with skew-join splitting and
 # partition coalescing towards 256 MB shuffle partitions (set spark.sql.shuffle.partitions
-# high for large inputs and let coalescing reduce it), UTC session time, RocksDB state
-# for streaming aggregation.
+# high for large inputs and let coalescing reduce it) and UTC session time.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -23,9 +22,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     "spark.ui.enabled": "false",
     # Remove checkpoint files of generated keys and upserts once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -1,29 +1,30 @@
 """Rep facts kept current while main-feed transaction files arrive.
 
 Arriving files hold element rows (the ``txn_rows`` columns). Each micro-batch is
-staged with the batch casts, joined to the fixed reps table (the roster is small
-and bounded, so the join is a broadcast) and aggregated per (saleDate, rID,
-productName). The streaming aggregation keeps each group's running totals in the
-state store, and update mode emits only the groups a batch changed, with their new
-totals. Those rows are upserted into a Parquet table partitioned by sale month:
-only the months a batch touches are read, merged and overwritten (dynamic
-partition overwrite), so a batch's cost follows its own size, not the table's.
-
-Because an emitted row carries the group's full total rather than an increment,
-re-applying a batch after a failure gives the same table; together with the
-query's checkpoint this makes restarts neither lose nor double count a file.
+staged with the batch casts, joined to the fixed reps table and aggregated per
+(saleDate, rID, productName) into increments. The increments are added into a
+Parquet table partitioned by sale month: only the months a batch touches are read,
+merged and overwritten (dynamic partition overwrite), so a batch's cost follows its
+own size, not the table's. The stream itself keeps no state: the running totals
+live in the table, so nothing grows in executor memory or the state store as the
+number of groups grows, and a late file adds to any earlier group.
+
+Every row of a month records the last micro-batch merged into that month. A batch
+replayed after a failure (the query's checkpoint replays only the last, uncommitted
+batch, with the same files) skips the months that already hold it and merges into
+the others, so a restart neither loses nor double counts a file, even when the
+failure came between the rewrites of two months.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from salesmart.operators.lookups import BROADCAST_ROW_LIMIT
 from salesmart.schema import MONEY_SUM
 from salesmart.session import checkpoint_dir
 from salesmart.sources.files import TXNS_FILE_PATTERN, matches
@@ -31,6 +32,7 @@ from salesmart.sources.rows import cast_txns
 
 KEYS = ["saleDate", "rID", "productName"]
 MONTH = "saleMonth"
+APPLIED = "appliedBatch"
 
 REP_FACTS_STREAM = T.StructType(
     [
@@ -43,8 +45,12 @@ REP_FACTS_STREAM = T.StructType(
     ]
 )
 
-# The stored table: the facts plus the sale month they are partitioned by.
-STORED = T.StructType([*REP_FACTS_STREAM.fields, T.StructField(MONTH, T.StringType())])
+# The stored table: the facts, the last micro-batch merged into their month, and
+# the sale month they are partitioned by.
+STORED = T.StructType(
+    [*REP_FACTS_STREAM.fields, T.StructField(APPLIED, T.LongType()), T.StructField(MONTH, T.StringType())]
+)
+MEASURES = ["totalSales", "totalUnits", "totalTxns"]
 
 TXN_ROWS = (
     "file_name string, txn_id string, rep_id string, customer string, country string, "
@@ -57,9 +63,14 @@ def _month(c: str = "saleDate"):
     return F.date_format(F.col(c), "yyyy-MM")
 
 
-def group_totals(staged: DataFrame, reps: DataFrame) -> DataFrame:
-    """Running totals per (saleDate, rID, productName) of sales matched to a rep."""
-    rep_ids = F.broadcast(reps.select("rID"))
+def group_totals(staged: DataFrame, reps: DataFrame, broadcast_reps: bool = True) -> DataFrame:
+    """Totals per (saleDate, rID, productName) of sales matched to a rep.
+
+    ``broadcast_reps`` sends the rep ids to every task; pass it only when the reps
+    table is known to be small.
+    """
+    rep_ids = reps.select("rID")
+    rep_ids = F.broadcast(rep_ids) if broadcast_reps else rep_ids
     matched = staged.join(rep_ids, staged["repID"] == rep_ids["rID"], "inner")
     return matched.groupBy("saleDate", "rID", F.col("product").alias("productName")).agg(
         F.sum("total").cast(MONEY_SUM).alias("totalSales"),
@@ -73,21 +84,44 @@ def ensure_table(spark: SparkSession, table: str) -> None:
     try:
         spark.read.parquet(table).schema
     except AnalysisException:
-        empty = spark.createDataFrame([], REP_FACTS_STREAM).withColumn(MONTH, _month())
+        empty = spark.createDataFrame([], STORED)
         empty.write.mode("ignore").partitionBy(MONTH).parquet(table)
 
 
-def upsert(changed: DataFrame, table: str) -> None:
-    """Replace the changed groups' rows in the table, rewriting only their months."""
-    spark = changed.sparkSession
+def _same_month(left: DataFrame, right: DataFrame):
+    return left[MONTH].eqNullSafe(right[MONTH])
+
+
+def add_increments(increments: DataFrame, table: str, batch_id: int) -> None:
+    """Add one micro-batch's group totals into the table, rewriting only their months.
+
+    ``increments`` has one row per group the batch touches (the
+    ``REP_FACTS_STREAM`` columns). Months already marked with ``batch_id`` or a later
+    batch hold these increments and are rewritten unchanged.
+    """
+    spark = increments.sparkSession
     checkpoint_dir(spark)
-    changed = changed.withColumn(MONTH, _month()).persist()
+    changed = increments.withColumn(MONTH, _month()).persist()
     stored = spark.read.schema(STORED).parquet(table)
     months = changed.select(MONTH).distinct()
-    touched = stored.join(months, stored[MONTH].eqNullSafe(months[MONTH]), "left_semi")
-    same_key = reduce(lambda a, b: a & b, [touched[k].eqNullSafe(changed[k]) for k in KEYS])
-    kept = touched.join(changed, same_key, "left_anti")
-    merged = kept.unionByName(changed).checkpoint(eager=True)
+    touched = stored.join(months, _same_month(stored, months), "left_semi")
+    done = touched.where(F.col(APPLIED) >= batch_id).select(MONTH).distinct()
+    fresh = changed.join(done, _same_month(changed, done), "left_anti")
+    # Grouping puts null keys together, as the null-safe key of a group asks.
+    merged = (
+        touched.select(*KEYS, *MEASURES, MONTH)
+        .unionByName(fresh)
+        .groupBy(*KEYS, MONTH)
+        .agg(
+            F.sum("totalSales").cast(MONEY_SUM).alias("totalSales"),
+            F.sum("totalUnits").alias("totalUnits"),
+            F.sum("totalTxns").alias("totalTxns"),
+        )
+        .withColumn(APPLIED, F.lit(batch_id).cast("bigint"))
+        .select(*STORED.fieldNames())
+        # The table is read and overwritten in one job, so cut the lineage first.
+        .checkpoint(eager=True)
+    )
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -97,6 +131,10 @@ def upsert(changed: DataFrame, table: str) -> None:
     changed.unpersist()
 
 
+def _apply_batch(staged: DataFrame, batch_id: int, reps: DataFrame, broadcast_reps: bool, table: str) -> None:
+    add_increments(group_totals(staged, reps, broadcast_reps), table, batch_id)
+
+
 def start_rep_facts(
     spark: SparkSession,
     landing: str,
@@ -110,9 +148,11 @@ def start_rep_facts(
 
     ``landing`` is a folder of Parquet files of element rows; they are consumed
     oldest first, ``files_per_batch`` at a time. ``reps`` is the fixed staged reps
-    table. ``checkpoint`` must be on storage shared by the cluster.
+    table; it is broadcast only when it has at most ``BROADCAST_ROW_LIMIT`` rows,
+    counted once here. ``checkpoint`` must be on storage shared by the cluster.
     """
     ensure_table(spark, table)
+    broadcast_reps = reps.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
     rows = (
         spark.readStream.schema(TXN_ROWS)
         .option("maxFilesPerTrigger", str(files_per_batch))
@@ -120,11 +160,10 @@ def start_rep_facts(
         .parquet(landing)
     )
     staged = cast_txns(rows.where(matches("file_name", TXNS_FILE_PATTERN)))
-    totals = group_totals(staged, reps)
     writer = (
-        totals.writeStream.outputMode("update")
+        staged.writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, _batch_id: upsert(batch, table))
+        .foreachBatch(lambda batch, batch_id: _apply_batch(batch, batch_id, reps, broadcast_reps, table))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

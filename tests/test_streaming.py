@@ -95,25 +95,48 @@ def test_rep_facts_update_groups_when_late_files_arrive(spark, folder):
     assert rep_facts.read_rep_facts(spark, table).groupBy(*rep_facts.KEYS).count().where(F.col("count") > 1).count() == 0
 
 
-def test_upsert_is_idempotent_when_a_batch_is_applied_twice(spark, folder):
+def _facts(spark, table):
+    return Counter(tuple(r) for r in rep_facts.read_rep_facts(spark, table).collect())
+
+
+def test_increments_add_up_and_a_replayed_batch_adds_nothing(spark, folder):
     table = os.path.join(folder, "facts")
     rep_facts.ensure_table(spark, table)
-    rows = [
+    schema = rep_facts.REP_FACTS_STREAM
+    first = spark.createDataFrame([
         (datetime.date(2022, 1, 5), 1, "P", Decimal("10.00"), 2, 1),
         (datetime.date(2022, 2, 1), 1, None, None, None, 1),
         (None, 2, "Q", Decimal("1.00"), 1, 1),
-    ]
-    first = spark.createDataFrame(rows, rep_facts.REP_FACTS_STREAM)
-    rep_facts.upsert(first, table)
-    # A later batch changes one group; applying it twice (a retried batch) gives the same table.
-    changed = spark.createDataFrame([(datetime.date(2022, 1, 5), 1, "P", Decimal("12.00"), 3, 2)], rep_facts.REP_FACTS_STREAM)
-    rep_facts.upsert(changed, table)
-    once = Counter(tuple(r) for r in rep_facts.read_rep_facts(spark, table).collect())
-    rep_facts.upsert(changed, table)
-    twice = Counter(tuple(r) for r in rep_facts.read_rep_facts(spark, table).collect())
-    assert once == twice
+    ], schema)
+    rep_facts.add_increments(first, table, 0)
+    # A later batch adds to two groups and starts a new one.
+    second = spark.createDataFrame([
+        (datetime.date(2022, 1, 5), 1, "P", Decimal("2.00"), 1, 1),
+        (datetime.date(2022, 2, 1), 1, None, None, None, 2),
+        (datetime.date(2022, 2, 1), 1, "P", None, 4, 1),
+    ], schema)
+    rep_facts.add_increments(second, table, 1)
+    once = _facts(spark, table)
     assert once == Counter([
         (datetime.date(2022, 1, 5), 1, "P", Decimal("12.00"), 3, 2),
-        (datetime.date(2022, 2, 1), 1, None, None, None, 1),
+        (datetime.date(2022, 2, 1), 1, None, None, None, 3),
+        (datetime.date(2022, 2, 1), 1, "P", None, 4, 1),
         (None, 2, "Q", Decimal("1.00"), 1, 1),
     ])
+    # The same batch replayed after a failure changes nothing.
+    rep_facts.add_increments(second, table, 1)
+    assert _facts(spark, table) == once
+
+
+def test_replay_after_a_partial_rewrite_completes_the_other_months(spark, folder):
+    table = os.path.join(folder, "facts")
+    rep_facts.ensure_table(spark, table)
+    schema = rep_facts.REP_FACTS_STREAM
+    jan, feb = datetime.date(2022, 1, 5), datetime.date(2022, 2, 1)
+    rep_facts.add_increments(spark.createDataFrame([(jan, 1, "P", Decimal("1.00"), 1, 1),
+                                                    (feb, 1, "P", Decimal("1.00"), 1, 1)], schema), table, 0)
+    batch = spark.createDataFrame([(jan, 1, "P", Decimal("5.00"), 5, 1), (feb, 1, "P", Decimal("7.00"), 7, 1)], schema)
+    # A failure after January was rewritten and before February was: January holds batch 1.
+    rep_facts.add_increments(batch.where(F.col("saleDate") == jan), table, 1)
+    rep_facts.add_increments(batch, table, 1)
+    assert _facts(spark, table) == Counter([(jan, 1, "P", Decimal("6.00"), 6, 2), (feb, 1, "P", Decimal("8.00"), 8, 2)])
