@@ -135,6 +135,15 @@ def build_rep_facts(spark: SparkSession, folder: str) -> DataFrame:
     ).df
 
 
+def rep_facts_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly revenue, units and sale count per rep, summed from the rep facts."""
+    staged, reps = _staged(spark, folder), _reps(spark, folder)
+    matched = star.matched_sales(staged, reps)
+    dim_date = star.build_dim_date(staged)
+    facts = star.build_rep_facts(matched, dim_date, normalize.build_products(staged))
+    return star.rep_facts_by_year(facts.df, dim_date)
+
+
 # Stored tables
 
 

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.keys import Keyed, distinct_with_ids, unique_with_ids
-from salesmart.operators.lookups import attach_id
-from salesmart.schema import STAR
+from salesmart.operators.lookups import attach_id, sized_broadcast
+from salesmart.schema import MONEY_SUM, STAR
 
 
 def matched_sales(staged: DataFrame, reps: DataFrame) -> DataFrame:
@@ -90,3 +90,26 @@ def build_rep_facts(matched: DataFrame, dim_date: Keyed, products: Keyed) -> Key
     # One row per (dateID, rID, pID) group, so the order is a unique key.
     keyed = unique_with_ids(facts, ["dateID", "rID", "pID"], "rfID")
     return Keyed(keyed.df.to(STAR["rep_facts"].schema), keyed.rows)
+
+
+def rep_facts_by_year(rep_facts: DataFrame, dim_date: Keyed) -> DataFrame:
+    """Daily rep facts rolled up to one row per (year, rID).
+
+    Sums the stored totals, sale counts included, instead of recounting sales, so
+    it reads only the facts. Facts of the null sale date form the null year. The
+    date dimension (one row per distinct day) is broadcast behind its size check;
+    the aggregation combines map-side, so a rep holding most facts still ships one
+    partial row per task.
+    """
+    years = sized_broadcast(
+        Keyed(dim_date.df.select("dateID", "year"), dim_date.rows, dim_date.value_bytes)
+    )
+    dated = rep_facts.select("dateID", "rID", "totalSales", "totalUnits", "totalTxns").join(
+        years, "dateID"
+    )
+    totals = dated.groupBy("year", "rID").agg(
+        F.sum("totalSales").cast(MONEY_SUM).alias("totalSales"),
+        F.sum("totalUnits").cast("bigint").alias("totalUnits"),
+        F.sum("totalTxns").cast("bigint").alias("totalTxns"),
+    )
+    return totals.orderBy(F.col("year").asc_nulls_first(), F.col("rID").asc_nulls_first())

@@ -26,3 +26,12 @@ def test_queries_over_stored_facts_equal_queries_over_sales(spark, data_dir):
     assert bag(analytics.sales_by_year_region(by_region)) == bag(jobs.sales_by_year_region(spark, folder))
     assert bag(analytics.sales_by_year_quarter(by_region)) == bag(jobs.sales_by_year_quarter(spark, folder))
     assert bag(analytics.region_sales_in_year(by_region, 2022, "EMEA")) == bag(jobs.region_sales_in_year(spark, folder))
+
+
+def test_fact_rollup_by_year_equals_totals_counted_from_sales(spark, data_dir):
+    for inputs in ("sf0.01", "odd"):
+        folder = os.path.join(data_dir, inputs)
+        rolled = jobs.rep_facts_by_year(spark, folder)
+        counted = analytics.rep_year_totals(jobs._measures(spark, folder)).drop("firstName", "surName")
+        assert rolled.columns == counted.columns
+        assert bag(rolled) == bag(counted)
