@@ -15,7 +15,7 @@ import hashlib
 import os
 
 from salesmart.operators import inspect, quality
-from salesmart.plans import analytics, loads, normalize, reconcile, reports, star
+from salesmart.plans import analytics, loads, normalize, reconcile, reports, star, star_sql
 from salesmart.schema import NORMALIZED
 from salesmart.sources import documents, files, rows, store, tables
 
@@ -144,6 +144,16 @@ def rep_facts_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return star.rep_facts_by_year(facts.df, dim_date)
 
 
+def query_tables(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """Top k reps per year asked as SQL text over the star tables built from the folder."""
+    staged, reps = _staged(spark, folder), _reps(spark, folder)
+    matched = star.matched_sales(staged, reps)
+    dim_date = star.build_dim_date(staged)
+    facts = star.build_rep_facts(matched, dim_date, normalize.build_products(staged))
+    tables = {"dimDate": dim_date.df, "dimRep": star.build_dim_rep(reps), "rep_facts": facts.df}
+    return star_sql.top_reps_by_year(spark, tables, k)
+
+
 # Stored tables
 
 
