@@ -42,3 +42,12 @@ def test_sales_build_broadcasts_small_lookups(spark, data_dir):
     assert len(re.findall(r"^\(\d+\) BroadcastHashJoin", plan, re.M)) == 4
     assert "SortMergeJoin" not in plan
     assert sales.count() == staged.count()
+
+
+def test_fact_rollups_broadcast_dates_and_aggregate_partially(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    for df in (jobs.rep_facts_by_year(spark, folder), jobs.query_tables(spark, folder)):
+        plan = plan_text(df)
+        assert "BroadcastHashJoin" in plan
+        assert "SortMergeJoin" not in plan
+        assert len(re.findall(r"^\(\d+\) HashAggregate", plan, re.M)) >= 2
