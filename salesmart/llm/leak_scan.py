@@ -9,11 +9,12 @@ another, so what is held in memory has a fixed bound.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -111,6 +112,16 @@ def _joined_spans(spans: Column) -> Column:
     return F.aggregate(F.sort_array(spans), start, add)
 
 
+def _scanner(known: Broadcast) -> Callable[[Column], Column]:
+    @F.arrow_udf(REPORT)
+    def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            found = [x for _, data, offsets in text_slices(batch) for x in scan_slice(data, offsets, known.value)]
+            yield pa.array(found, _ARROW_REPORT)
+
+    return scan
+
+
 def leak_report(
     items: DataFrame,
     text: Column,
@@ -140,13 +151,7 @@ def leak_report(
         rows = items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).distinct().collect()
         known = items.sparkSession.sparkContext.broadcast(window_sets([tuple(row) for row in rows], window))
 
-        @F.arrow_udf(REPORT)
-        def scan(batches: Iterator[pa.Array], known=known) -> Iterator[pa.Array]:
-            for batch in batches:
-                found = [x for _, data, offsets in text_slices(batch) for x in scan_slice(data, offsets, known.value)]
-                yield pa.array(found, _ARROW_REPORT)
-
-        reports.append(scan(text))
+        reports.append(_scanner(known)(text))
     if blocks == 1:
         return reports[0]
     return F.struct(
