@@ -6,10 +6,11 @@ tend to walk down together while others part at once. Once a node is small its t
 compared exhaustively, on their full sets. With ``TREES`` trees a pair at the threshold of
 0.8 is missed by all of them once in 400,000 times.
 
-Large nodes branch again by several further tokens each, so that similar pairs survive a
-level almost surely. What is still large then is a crowd of near copies, which no token can
+Large nodes branch again by two further tokens each, so that similar pairs survive a level
+almost surely. What is still large then is a crowd of near copies, which no token can
 tell apart: it is dealt into blocks, and the members closest to the crowd's centre join
-every block, which keeps its blocks connected.
+every block, which keeps its blocks connected. Members that this leaves outside the crowd's
+main group are then compared with the whole crowd, block by block, so that no link is lost.
 
 Equal sets are merged before the search, and sketches of one byte per minwise hash keep
 dissimilar texts of a node from being sent to the comparison.
@@ -30,8 +31,10 @@ from salesmart.llm.fingerprints import SPACED_FOLDED, RunHasher, Words, mix, spl
 
 TREES = 8
 LEVELS = 3
-BRANCHES = 3
+BRANCHES = 2
 HASHES = 64
+#: Minwise tokens of one tree: its root's, then those of each further level. No two trees share any.
+TREE_TOKENS = 1 + (LEVELS - 1) * BRANCHES
 #: Most texts that are compared exhaustively, and members of a crowd's centre added to each of its blocks.
 LEAF, CENTRE = 512, 16
 SAMPLE = 64
@@ -60,7 +63,7 @@ def _shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _sketches(size: int):
     """``(doc, n_shingles, set_key, tokens, sketch)`` of every text."""
-    wanted = TREES + (LEVELS - 1) * BRANCHES
+    wanted = TREES * TREE_TOKENS
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,7 +109,7 @@ def _groups(count: int, pairs: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
         label = least
 
 
-def _alike(threshold: float, doc_type: pa.DataType):
+def _alike(threshold: float):
     """Lists of the texts of a node whose sketches connect them."""
     least = max(1, int((threshold - SLACK) * HASHES))
 
@@ -219,23 +222,57 @@ def _blocks(crowds: DataFrame) -> DataFrame:
     )
 
 
-def _small_nodes(sketches: DataFrame) -> DataFrame:
-    """``(node, doc, sketch)`` of all nodes small enough to be compared exhaustively."""
-    trees = F.transform(F.slice("tokens", 1, TREES), lambda x, i: F.xxhash64(x, i))
-    nodes = sketches.select(F.explode(trees).alias("node"), "doc", "sketch", "tokens")
+def _stray_blocks(crowds: DataFrame, groups: DataFrame) -> DataFrame:
+    """Small nodes that bring each text outside its crowd's largest group together with all of the crowd."""
+    placed = (
+        crowds.join(groups, crowds["doc"] == groups["vertex"], "left")
+        .select("node", "doc", "sketch", "texts", F.coalesce("component", "doc").alias("group"))
+        .checkpoint()
+    )
+    sizes = placed.groupBy("node", "group").agg(F.count(F.lit(1)).alias("size"))
+    main = (
+        sizes.groupBy("node")
+        .agg(F.max(F.struct("size", "group"))["group"].alias("main"), (F.sum("size") - F.max("size")).alias("strays"))
+        .filter("strays > 0")
+    )
+    dealt = (
+        placed.join(main, "node")
+        .withColumn("blocks", F.ceil(F.col("texts") / F.lit(LEAF // 2)))
+        .withColumn("parts", F.ceil(F.col("strays") / F.lit(LEAF // 2)))
+    )
+    upto = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    place = F.xxhash64("doc", "node")
+    everyone = dealt.select("node", F.pmod(place, "blocks").alias("block"), upto("parts").alias("part"), "doc", "sketch")
+    strays = dealt.filter("group != main").select(
+        "node", upto("blocks").alias("block"), F.pmod(place, "parts").alias("part"), "doc", "sketch"
+    )
+    return everyone.union(strays).distinct().select(F.xxhash64("node", "part", "block").alias("node"), "doc", "sketch")
+
+
+def _small_nodes(sketches: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """``(node, doc, sketch)`` of all nodes small enough to be compared exhaustively, and the crowds among them."""
+    tokens = F.col("tokens")
+    trees = F.array(
+        *(
+            F.struct(F.xxhash64(tokens[i], F.lit(i)).alias("node"), F.slice(tokens, i + 2, TREE_TOKENS - 1).alias("tokens"))
+            for i in range(0, TREES * TREE_TOKENS, TREE_TOKENS)
+        )
+    )
+    nodes = sketches.select(F.explode(trees).alias("tree"), "doc", "sketch").select("tree.*", "doc", "sketch")
     small = []
     for level in range(LEVELS):
+        if level:
+            further = F.slice("tokens", (level - 1) * BRANCHES + 1, BRANCHES)
+            branches = F.transform(further, lambda x, i: F.xxhash64("node", x, i))
+            nodes = large.select(F.explode(branches).alias("node"), "doc", "sketch", "tokens").checkpoint()
+            if nodes.isEmpty():
+                return _all(small), None
         sizes = nodes.groupBy("node").agg(F.count(F.lit(1)).alias("texts")).filter("texts > 1")
         sized = nodes.join(sizes, "node")
         small.append(sized.filter(F.col("texts") <= LEAF).select("node", "doc", "sketch"))
-        large = sized.filter(F.col("texts") > LEAF).checkpoint()
-        if large.isEmpty():
-            return small[0] if not level else _all(small)
-        if level + 1 < LEVELS:
-            further = F.slice("tokens", TREES + level * BRANCHES + 1, BRANCHES)
-            branches = F.transform(further, lambda x, i: F.xxhash64("node", x, i))
-            nodes = large.select(F.explode(branches).alias("node"), "doc", "sketch", "tokens")
-    return _all([*small, _blocks(large)])
+        large = sized.filter(F.col("texts") > LEAF)
+    crowds = large.checkpoint()
+    return _all([*small, _blocks(crowds)]), None if crowds.isEmpty() else crowds
 
 
 def _all(parts: list[DataFrame]) -> DataFrame:
@@ -245,6 +282,28 @@ def _all(parts: list[DataFrame]) -> DataFrame:
     return whole
 
 
+def _similar_pairs(nodes: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Links ``(a, b)`` that connect all texts of a node whose full sets are similar enough."""
+    doc = texts.schema["doc"].dataType
+    alike = (
+        nodes.groupBy("node")
+        .agg(F.collect_list(F.struct("doc", "sketch")).alias("members"))
+        .filter(F.size("members") > 1)
+        .select("members")
+        .mapInArrow(_alike(percent / 100), T.StructType([T.StructField("docs", T.ArrayType(doc))]))
+        .select(F.array_sort("docs").alias("docs"))
+        .distinct()
+    )
+    lists = alike.select(F.xxhash64("docs").alias("list"), F.explode("docs").alias("of"))
+    return (
+        lists.join(texts, lists["of"] == texts["doc"])
+        .groupBy("list")
+        .agg(F.collect_list(F.struct("doc", "text")).alias("members"))
+        .select("members")
+        .mapInArrow(_links(percent, shingle_words), T.StructType([T.StructField("a", doc), T.StructField("b", doc)]))
+    )
+
+
 def near_duplicates(
     docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -275,26 +334,12 @@ def near_duplicates(
     heads = (
         sketches.filter("n_shingles > 0").groupBy("set_key", "n_shingles", "tokens", "sketch").agg(F.min("doc").alias("doc"))
     )
-    member = F.struct("doc", "sketch")
-    alike = (
-        _small_nodes(heads.filter("doc is not null"))
-        .groupBy("node")
-        .agg(F.collect_list(member).alias("members"))
-        .filter(F.size("members") > 1)
-        .select("members")
-        .mapInArrow(_alike(percent / 100, None), T.StructType([T.StructField("docs", T.ArrayType(doc.dataType))]))
-        .select(F.array_sort("docs").alias("docs"))
-        .distinct()
-    )
-    lists = alike.select(F.xxhash64("docs").alias("list"), F.explode("docs").alias("of"))
-    links = (
-        lists.join(texts, lists["of"] == texts["doc"])
-        .groupBy("list")
-        .agg(F.collect_list(F.struct("doc", "text")).alias("members"))
-        .select("members")
-        .mapInArrow(_links(percent, shingle_words), T.StructType([T.StructField("a", doc.dataType), T.StructField("b", doc.dataType)]))
-    )
+    nodes, crowds = _small_nodes(heads.filter("doc is not null"))
+    links = _similar_pairs(nodes, texts, shingle_words, percent)
     groups = connected_components(links)
+    if crowds is not None:
+        further = _similar_pairs(_stray_blocks(crowds, groups), texts, shingle_words, percent)
+        groups = connected_components(groups.toDF("a", "b").union(further))
     headed = heads.select(F.col("set_key").alias("of_set"), F.col("n_shingles").alias("of_size"), F.col("doc").alias("head"))
     component = (
         headed.join(groups, headed["head"] == groups["vertex"], "left")
