@@ -6,8 +6,9 @@ numbers its draws within the source, and a pseudorandom permutation of the sourc
 numbers says which block each draw gets. So a source is gone through once before any of its
 blocks repeats, no shard depends on another, and the same seed gives the same mix.
 
-The draw is multinomial over what is left after whole expected counts are given out, which
-keeps every shard within one block of its expected count per source and drawn remainder.
+The draw is multinomial and stratified: whole expected counts are given out, and evenly spaced
+points with one random shift draw the rest, so that every shard has each source within one
+block of its expected count.
 """
 
 from __future__ import annotations
@@ -127,10 +128,9 @@ def _shard_draws(plan: list[tuple[int, float]], shard_blocks: int, total: int, s
             for shard in batch["id"].to_pylist():
                 expected = shares * min(shard_blocks, total - shard * shard_blocks)
                 draws = np.floor(expected + 1e-9).astype(np.int64)
-                left = np.maximum(expected - draws, 0)
-                if left.sum() > 1e-6:
-                    generator = np.random.default_rng([seed, shard])
-                    draws += generator.multinomial(round(left.sum()), left / left.sum())
+                left = np.cumsum(np.maximum(expected - draws, 0))
+                points = np.arange(round(left[-1])) + np.random.default_rng([seed, shard]).random()
+                np.add.at(draws, np.searchsorted(left[:-1], points, "right"), 1)
                 taken = draws > 0
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(taken.sum(), shard)), pa.array(numbers[taken]), pa.array(draws[taken])],
