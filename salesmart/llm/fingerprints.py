@@ -18,7 +18,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 21
+#: Small enough that the arrays made from one slice stay in a processor's cache.
+SLICE_BYTES = 1 << 16
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -57,6 +58,11 @@ class RunHasher:
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self._sums[ends] - self._sums[starts]) * self._inverses[starts])
 
+    def every(self, size: int) -> np.ndarray:
+        """Fingerprints of the runs of ``size`` codes from each position on."""
+        sums = self._sums[size:] - self._sums[: max(0, len(self._sums) - size)]
+        return mix(sums * self._inverses[: len(sums)])
+
 
 BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95))
 
@@ -106,7 +112,7 @@ class Words:
         if last <= 0:
             return np.zeros(0, np.int64), np.zeros(0, np.uint64)
         at = np.flatnonzero(self.rows[:last] == self.rows[size - 1 :])
-        return at, RunHasher(self.hashes)(at, at + size)
+        return at, RunHasher(self.hashes).every(size)[at]
 
 
 def text_slices(

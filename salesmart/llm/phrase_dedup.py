@@ -25,28 +25,38 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.llm.fingerprints import BYTE_CODES, RunHasher, text_slices
-from salesmart.llm.repeats import repeated_runs, with_answers
+from salesmart.llm.repeats import listed, repeated_runs, with_answers
 
 REACH = 200
 TRIGGER_BYTES = 12
 BLOCK = 16
+#: Stands for the surroundings of blocks that reach over the end of their text.
+CUT = np.uint64(0)
 
 
 def _smallest_ahead(keys: np.ndarray, reach: int) -> np.ndarray:
-    """For each i, the minimum of ``keys[i : i + reach]``, from running minima of aligned blocks."""
-    size = len(keys)
-    blocks = -(-(size + reach) // reach)
-    padded = np.full(blocks * reach, np.iinfo(np.uint64).max, np.uint64)
-    padded[:size] = keys
-    grid = padded.reshape(blocks, reach)
-    ahead = np.minimum.accumulate(grid, axis=1).ravel()
-    behind = np.minimum.accumulate(grid[:, ::-1], axis=1)[:, ::-1].ravel()
-    return np.minimum(behind[:size], ahead[reach - 1 : reach - 1 + size])
+    """For each i, the minimum of ``keys[i : i + reach]``, from minima over ever wider ranges."""
+    least = np.full(len(keys) + reach, np.iinfo(np.uint64).max, np.uint64)
+    least[: len(keys)] = keys
+    width = 1
+    while width < reach:
+        step = min(width, reach - width)
+        least = np.minimum(least[:-step], least[step:])
+        width += step
+    return least[: len(keys)]
+
+
+def _changes(values: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before."""
+    new = np.ones(len(values), bool)
+    new[1:] = values[1:] != values[:-1]
+    return new
 
 
 class Parse:
@@ -56,11 +66,13 @@ class Parse:
         self.length, self.offsets = length, offsets
         self.hasher = RunHasher(BYTE_CODES[data])
         sizes = np.diff(offsets)
-        last = np.repeat(offsets[1:] - length, sizes)
-        self.starts = np.flatnonzero(np.arange(len(data)) <= last)
-        at = np.arange(max(0, len(data) - TRIGGER_BYTES + 1))
+        fits = np.zeros(len(data) + 1, np.int8)
+        np.add.at(fits, offsets[:-1], 1)
+        np.add.at(fits, np.maximum(offsets[1:] - length + 1, offsets[:-1]), -1)
+        self.starts = np.flatnonzero(np.cumsum(fits[:-1], dtype=np.int8))
         # Leftmost of the smallest: 32 bits of the rolling hash, then the position.
-        keys = self.hasher(at, at + TRIGGER_BYTES) >> np.uint64(32) << np.uint64(32) | at.astype(np.uint64)
+        keys = self.hasher.every(TRIGGER_BYTES)
+        keys = keys >> np.uint64(32) << np.uint64(32) | np.arange(len(keys), dtype=np.uint64)
         nearest = _smallest_ahead(keys, REACH)[self.starts] if len(self.starts) else keys[:0]
         self.triggers = (nearest & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
@@ -74,7 +86,8 @@ class Parse:
     def blocks(self, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
         """Last start of each block of suffixes, counted back from the triggers."""
         triggers, starts = self.triggers[chosen], self.starts[chosen]
-        return np.unique(triggers - (triggers - starts) // BLOCK * BLOCK)
+        ends = triggers - (triggers - starts) // BLOCK * BLOCK
+        return ends[_changes(ends)]
 
     def cores(self, blocks: np.ndarray) -> np.ndarray:
         """The bytes that all strings starting in a block share."""
@@ -88,10 +101,6 @@ class Parse:
         return whole, self.hasher(np.where(whole, low, 0), np.where(whole, high, 0))
 
 
-def _known(column: pa.Array, row: int, count: int) -> np.ndarray:
-    return np.unique(column.slice(row, count).flatten().to_numpy(zero_copy_only=False)).view(np.uint64)
-
-
 def _each_slice(length: int, body: Callable) -> Callable:
     """A batch function that parses every slice of texts and yields what ``body`` makes of it."""
 
@@ -104,7 +113,7 @@ def _each_slice(length: int, body: Callable) -> Callable:
 
 
 def _parse_rows(batch, row, data, parse):
-    triggers = np.unique(parse.triggers)
+    triggers = parse.triggers[_changes(parse.triggers)]
     return pa.RecordBatch.from_arrays(
         [
             batch["doc"].take(pa.array(parse.rows(triggers) + row)),
@@ -115,22 +124,23 @@ def _parse_rows(batch, row, data, parse):
 
 
 def _suffix_rows(batch, row, data, parse):
-    shared = _known(batch["parsed"], row, len(parse.offsets) - 1)
-    triggers, places = np.unique(parse.triggers, return_inverse=True)
-    blocks = parse.blocks(np.isin(parse.follows(triggers), shared)[places])
+    shared = listed(batch["parsed"], row, len(parse.offsets) - 1)
+    new = _changes(parse.triggers)
+    places = np.cumsum(new) - 1
+    blocks = parse.blocks(np.isin(parse.follows(parse.triggers[new]), shared)[places])
     whole, surroundings = parse.surroundings(blocks)
     return pa.RecordBatch.from_arrays(
         [
             batch["doc"].take(pa.array(parse.rows(blocks) + row)),
             pa.array(parse.cores(blocks).view(np.int64)),
-            pa.array(surroundings.view(np.int64), mask=~whole),
+            pa.array(np.where(whole, surroundings, CUT).view(np.int64)),
         ],
-        ["doc", "core", "run"],
+        ["doc", "core", "around"],
     )
 
 
 def _start_rows(batch, row, data, parse):
-    edges = _known(batch["edges"], row, len(parse.offsets) - 1)
+    edges = listed(batch["blocks"].field("edges"), row, len(parse.offsets) - 1)
     blocks = parse.blocks()
     blocks = blocks[np.isin(parse.cores(blocks), edges)]
     chosen = np.zeros(len(data) + 1, bool)
@@ -149,14 +159,14 @@ def _start_rows(batch, row, data, parse):
 def _kept_rows(batch, row, data, parse):
     count, length = len(parse.offsets) - 1, parse.length
     steps = np.zeros(len(data) + 1, np.int64)
-    throughout = _known(batch["throughout"], row, count)
+    throughout = listed(batch["blocks"].field("throughout"), row, count)
     if len(throughout):
         blocks = parse.blocks()
         whole, surroundings = parse.surroundings(blocks)
         blocks = blocks[whole & np.isin(surroundings, throughout)]
-        steps[blocks - BLOCK + 1] += 1
+        np.add.at(steps, blocks - BLOCK + 1, 1)
         np.add.at(steps, blocks + length, -1)
-    singles = _known(batch["singles"], row, count)
+    singles = listed(batch["singles"], row, count)
     if len(singles):
         starts = parse.starts[np.isin(parse.hasher(parse.starts, parse.starts + length), singles)]
         steps[starts] += 1
@@ -185,19 +195,43 @@ def _kept_rows(batch, row, data, parse):
     )
 
 
-def _edge_cores(suffixes: DataFrame) -> DataFrame:
-    """``(doc, runs)``: cores found in several places that do not all have a copy of their surroundings."""
-    classes = suffixes.groupBy("core", "run").agg(F.count(F.lit(1)).alias("places"))
-    alone = F.when(F.col("run").isNull(), 1).otherwise(F.col("places"))
-    edges = (
+def _kept(length: int) -> Callable:
+    """What is left of every text; only texts with something repeated are parsed."""
+    shorten = _each_slice(length, _kept_rows)
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            repeated = pc.or_(batch["blocks"].is_valid(), batch["singles"].is_valid())
+            yield from shorten([batch.filter(repeated)])
+            whole = batch.filter(pc.invert(repeated))
+            data = pc.fill_null(whole["text"], "").cast(pa.binary())
+            none = pa.array(np.zeros(len(whole), np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [whole["doc"], pc.binary_length(data).cast(pa.int64()), none, none, data],
+                ["doc", "n_bytes", "n_removed", "n_spans", "kept_bytes"],
+            )
+
+    return emit
+
+
+def _repeated_blocks(suffixes: DataFrame) -> DataFrame:
+    """``(doc, blocks)``: surroundings that have a copy, and cores with one whose surroundings may have none."""
+    classes = suffixes.groupBy("core", "around").agg(F.count(F.lit(1)).alias("places"))
+    has_copy = (F.col("around") != int(CUT)) & (F.col("places") > 1)
+    cores = (
         classes.groupBy("core")
-        .agg(F.sum("places").alias("places"), F.min(alone).alias("fewest"))
-        .filter("places > 1 and fewest = 1")
+        .agg(F.sum("places").alias("all_places"), F.min(has_copy).alias("all_copied"))
+        .filter("all_places > 1")
+        .withColumnRenamed("core", "of_core")
     )
+    marked = classes.join(cores, classes["core"] == cores["of_core"]).select(
+        "of_core", F.col("around").alias("of_around"), has_copy.alias("has_copy"), (~F.col("all_copied")).alias("edge")
+    )
+    found = suffixes.join(marked, (suffixes["core"] == F.col("of_core")) & (suffixes["around"] == F.col("of_around")))
     return (
-        suffixes.join(edges.select("core"), "core", "left_semi")
-        .groupBy("doc")
-        .agg(F.collect_list("core").alias("runs"))
+        found.groupBy("doc")
+        .agg(F.collect_list(F.when(F.col("has_copy"), F.col("around"))).alias("throughout"), F.collect_list(F.when(F.col("edge"), F.col("core"))).alias("edges"))
+        .select("doc", F.struct("throughout", "edges").alias("runs"))
     )
 
 
@@ -219,26 +253,16 @@ def remove_repeated_strings(
         raise ValueError(f"length must be at least {2 * REACH} bytes")
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
     doc = T.StructField("doc", texts.schema["doc"].dataType)
-    run = T.StructField("run", T.LongType())
-    run_rows, suffix_rows = T.StructType([doc, run]), T.StructType([doc, T.StructField("core", T.LongType()), run])
-    parsed = repeated_runs(texts.mapInArrow(_each_slice(length, _parse_rows), run_rows))
+    long = lambda *names: T.StructType([doc, *(T.StructField(name, T.LongType()) for name in names)])
+    parsed = repeated_runs(texts.mapInArrow(_each_slice(length, _parse_rows), long("run")))
     suffixes = (
         with_answers(texts, parsed=parsed)
         .filter("parsed is not null")
-        .mapInArrow(_each_slice(length, _suffix_rows), suffix_rows)
+        .mapInArrow(_each_slice(length, _suffix_rows), long("core", "around"))
     )
-    throughout = repeated_runs(suffixes.select("doc", "run").filter("run is not null"))
-    edges = _edge_cores(suffixes)
+    texts = with_answers(texts, blocks=_repeated_blocks(suffixes))
     singles = repeated_runs(
-        with_answers(texts, edges=edges)
-        .filter("edges is not null")
-        .mapInArrow(_each_slice(length, _start_rows), run_rows)
-    )
-    counts = [T.StructField(name, T.LongType()) for name in ("n_bytes", "n_removed", "n_spans")]
-    return (
-        with_answers(texts, throughout=throughout, singles=singles)
-        .mapInArrow(
-            _each_slice(length, _kept_rows), T.StructType([doc, *counts, T.StructField("kept_bytes", T.BinaryType())])
-        )
-        .withColumnRenamed("doc", id_col)
+        texts.filter("size(blocks.edges) > 0").mapInArrow(_each_slice(length, _start_rows), long("run"))
     )
+    result = long("n_bytes", "n_removed", "n_spans").add("kept_bytes", T.BinaryType())
+    return with_answers(texts, singles=singles).mapInArrow(_kept(length), result).withColumnRenamed("doc", id_col)

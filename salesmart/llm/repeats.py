@@ -9,10 +9,17 @@ is a semi join whose large partitions adaptive execution can split.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def listed(column: pa.Array, row: int, count: int) -> np.ndarray:
+    """All fingerprints in ``count`` rows of an array column; each holds for the whole corpus."""
+    return np.unique(column.slice(row, count).flatten().to_numpy(zero_copy_only=False)).view(np.uint64)
+
+
 def repeated_runs(runs: DataFrame) -> DataFrame:
     """``(doc, runs)``: for each text, those of its fingerprints with two or more places overall."""
     repeated = runs.groupBy("run").agg(F.count(F.lit(1)).alias("places")).filter("places > 1")

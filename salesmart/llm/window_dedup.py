@@ -15,12 +15,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.llm.fingerprints import SPACED, split_words, text_slices
-from salesmart.llm.repeats import repeated_runs, with_answers
+from salesmart.llm.repeats import listed, repeated_runs, with_answers
 
 PERIOD = 21
 #: A perfect difference set: every remainder 1..20 is the difference of exactly one pair.
@@ -33,11 +34,6 @@ def _run_rows(docs: pa.Array, rows: np.ndarray, runs: np.ndarray) -> pa.RecordBa
     )
 
 
-def _listed(column: pa.Array, row: int, count: int) -> np.ndarray:
-    """All fingerprints in ``count`` rows of an array column; each holds for the whole corpus."""
-    return np.unique(column.slice(row, count).flatten().to_numpy(zero_copy_only=False)).view(np.uint64)
-
-
 def _anchors(window: int):
     in_cover = np.zeros(PERIOD, bool)
     in_cover[list(COVER)] = True
@@ -58,7 +54,7 @@ def _windows_at_anchors(window: int):
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, offsets in text_slices(batch["text"]):
-                shared = _listed(batch["anchors"], row, len(offsets) - 1)
+                shared = listed(batch["anchors"], row, len(offsets) - 1)
                 words = split_words(data, offsets, SPACED)
                 at, runs = words.windows(window - PERIOD + 1)
                 found = np.zeros(len(words.rows) + 1, np.int64)
@@ -71,36 +67,38 @@ def _windows_at_anchors(window: int):
     return emit
 
 
+def _result(docs: pa.Array, kept: list[list[bytes]], removed: np.ndarray) -> pa.RecordBatch:
+    texts = pa.array([b" ".join(words) for words in kept], pa.binary()).cast(pa.string())
+    counts = pa.array(removed + np.array([len(words) for words in kept], np.int64))
+    return pa.RecordBatch.from_arrays([docs, counts, pa.array(removed), texts], ["doc", "n_words", "n_removed", "kept_text"])
+
+
 def _remove(window: int):
+    def shortened(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for row, data, offsets in text_slices(batch["text"]):
+            count = len(offsets) - 1
+            words = split_words(data, offsets, SPACED)
+            at, runs = words.windows(window)
+            at = at[np.isin(runs, listed(batch["windows"], row, count))]
+            steps = np.zeros(len(words.rows) + 1, np.int64)
+            steps[at] += 1
+            steps[at + window] -= 1
+            kept = np.cumsum(steps[:-1]) == 0
+            texts, removed = [], np.zeros(count, np.int64)
+            for i in range(count):
+                mask = kept[words.firsts[i] : words.firsts[i + 1]]
+                pieces = data[offsets[i] : offsets[i + 1]].tobytes().split()
+                removed[i] = len(mask) - int(mask.sum())
+                texts.append([pieces[k] for k in np.flatnonzero(mask)] if removed[i] else pieces)
+            yield _result(batch["doc"].slice(row, count), texts, removed)
+
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, data, offsets in text_slices(batch["text"]):
-                count = len(offsets) - 1
-                repeated = _listed(batch["windows"], row, count)
-                words = split_words(data, offsets, SPACED)
-                at, runs = words.windows(window)
-                at = at[np.isin(runs, repeated)]
-                steps = np.zeros(len(words.rows) + 1, np.int64)
-                np.add.at(steps, at, 1)
-                np.add.at(steps, at + window, -1)
-                kept = np.cumsum(steps[:-1]) == 0
-                texts, removed = [], np.zeros(count, np.int64)
-                for i in range(count):
-                    mask = kept[words.firsts[i] : words.firsts[i + 1]]
-                    pieces = data[offsets[i] : offsets[i + 1]].tobytes().split()
-                    removed[i] = len(mask) - int(mask.sum())
-                    if removed[i]:
-                        pieces = [pieces[k] for k in np.flatnonzero(mask)]
-                    texts.append(b" ".join(pieces))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch["doc"].slice(row, count),
-                        pa.array(np.diff(words.firsts)),
-                        pa.array(removed),
-                        pa.array(texts, pa.binary()).cast(pa.string()),
-                    ],
-                    ["doc", "n_words", "n_removed", "kept_text"],
-                )
+            repeated = batch["windows"].is_valid()
+            yield from shortened(batch.filter(repeated))
+            whole = batch.filter(pc.invert(repeated))
+            texts = pc.fill_null(whole["text"], "").cast(pa.binary()).to_pylist()
+            yield _result(whole["doc"], [text.split() for text in texts], np.zeros(len(texts), np.int64))
 
     return emit
 
