@@ -9,10 +9,9 @@ places that agree in the parse need their suffixes looked at:
 
 1. Parse order: what follows each trigger, one row per phrase. Places alone in their class
    are settled, which is nearly all of a corpus without copies.
-2. Dictionary order: the suffixes of the remaining phrases, in blocks of 16 starts. A block
-   whose whole surroundings occur twice is repeated throughout, one whose common core does
-   not is not repeated at all.
-3. Single starts, only in blocks between those two cases: the edges of copied passages.
+2. Dictionary order: the suffixes of the remaining phrases, first all of a phrase at once,
+   then blocks of 16 where only a part of the phrase can be repeated.
+3. Single starts, only in blocks at the edges of copied passages.
 
 Since only equality over ``length`` bytes counts here, classes are told apart by
 fingerprints of fixed length rather than by their alphabetical rank, so no suffix has to be
@@ -22,6 +21,7 @@ sorted or sent anywhere as text.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -31,13 +31,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.llm.fingerprints import BYTE_CODES, RunHasher, text_slices
-from salesmart.llm.repeats import listed, repeated_runs, with_answers
+from salesmart.llm.repeats import listed, repeated_blocks, repeated_runs, with_answers
 
 REACH = 200
 TRIGGER_BYTES = 12
 BLOCK = 16
-#: Stands for the surroundings of blocks that reach over the end of their text.
-CUT = np.uint64(0)
 
 
 def _smallest_ahead(keys: np.ndarray, reach: int) -> np.ndarray:
@@ -79,26 +77,29 @@ class Parse:
     def rows(self, positions: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.offsets, positions, "right") - 1
 
-    def follows(self, triggers: np.ndarray) -> np.ndarray:
-        """What all strings that reach a trigger have in common after it."""
-        return self.hasher(triggers, triggers + self.length - REACH + 1)
+    def blocks(self, width: int, chosen: np.ndarray | slice = slice(None)) -> "Blocks":
+        """Starts in blocks of up to ``width``, counted back from their trigger; ``REACH`` takes whole phrases."""
+        starts, triggers = self.starts[chosen], self.triggers[chosen]
+        ends = triggers - (triggers - starts) // width * width
+        firsts = np.flatnonzero(_changes(ends))
+        sizes = np.diff(np.append(firsts, len(ends)))
+        low, high = starts[firsts], starts[firsts + sizes - 1] + self.length
+        return Blocks(low, high, sizes, self.hasher(ends[firsts], ends[firsts] + self.length - width + 1))
 
-    def blocks(self, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
-        """Last start of each block of suffixes, counted back from the triggers."""
-        triggers, starts = self.triggers[chosen], self.starts[chosen]
-        ends = triggers - (triggers - starts) // BLOCK * BLOCK
-        return ends[_changes(ends)]
+    def around(self, blocks: "Blocks") -> np.ndarray:
+        """Fingerprints of the blocks' surroundings."""
+        return self.hasher(blocks.low, blocks.high)
 
-    def cores(self, blocks: np.ndarray) -> np.ndarray:
-        """The bytes that all strings starting in a block share."""
-        return self.hasher(blocks, blocks + self.length - BLOCK + 1)
 
-    def surroundings(self, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Whether all bytes of all strings of a block lie in its text, and their fingerprint."""
-        rows = self.rows(blocks)
-        low, high = blocks - BLOCK + 1, blocks + self.length
-        whole = (low >= self.offsets[rows]) & (high <= self.offsets[rows + 1])
-        return whole, self.hasher(np.where(whole, low, 0), np.where(whole, high, 0))
+@dataclass(frozen=True)
+class Blocks:
+    """Neighbouring starts: from the first one to the end of the last one's string."""
+
+    low: np.ndarray
+    high: np.ndarray
+    sizes: np.ndarray
+    cores: np.ndarray
+    """Fingerprints of the bytes that all strings of a block share."""
 
 
 def _each_slice(length: int, body: Callable) -> Callable:
@@ -112,65 +113,48 @@ def _each_slice(length: int, body: Callable) -> Callable:
     return emit
 
 
+def _run_rows(batch, row, parse, places, **runs):
+    docs = batch["doc"].take(pa.array(parse.rows(places) + row))
+    return pa.RecordBatch.from_arrays([docs, *(pa.array(x.view(np.int64)) for x in runs.values())], ["doc", *runs])
+
+
 def _parse_rows(batch, row, data, parse):
-    triggers = parse.triggers[_changes(parse.triggers)]
-    return pa.RecordBatch.from_arrays(
-        [
-            batch["doc"].take(pa.array(parse.rows(triggers) + row)),
-            pa.array(parse.follows(triggers).view(np.int64)),
-        ],
-        ["doc", "run"],
-    )
+    phrases = parse.blocks(REACH)
+    return _run_rows(batch, row, parse, phrases.low, run=phrases.cores)
 
 
-def _suffix_rows(batch, row, data, parse):
-    shared = listed(batch["parsed"], row, len(parse.offsets) - 1)
-    new = _changes(parse.triggers)
-    places = np.cumsum(new) - 1
-    blocks = parse.blocks(np.isin(parse.follows(parse.triggers[new]), shared)[places])
-    whole, surroundings = parse.surroundings(blocks)
-    return pa.RecordBatch.from_arrays(
-        [
-            batch["doc"].take(pa.array(parse.rows(blocks) + row)),
-            pa.array(parse.cores(blocks).view(np.int64)),
-            pa.array(np.where(whole, surroundings, CUT).view(np.int64)),
-        ],
-        ["doc", "core", "around"],
-    )
+def _within(batch: pa.RecordBatch, row: int, parse: Parse, width: int, runs: pa.Array) -> np.ndarray:
+    """Which starts lie in a block of ``width`` whose core is listed in ``runs``."""
+    blocks = parse.blocks(width)
+    return np.repeat(np.isin(blocks.cores, listed(runs, row, len(parse.offsets) - 1)), blocks.sizes)
+
+
+def _phrase_rows(batch, row, data, parse):
+    phrases = parse.blocks(REACH, _within(batch, row, parse, REACH, batch["parsed"]))
+    return _run_rows(batch, row, parse, phrases.low, core=phrases.cores, around=parse.around(phrases))
+
+
+def _block_rows(batch, row, data, parse):
+    blocks = parse.blocks(BLOCK, _within(batch, row, parse, REACH, batch["phrases"].field("edges")))
+    return _run_rows(batch, row, parse, blocks.low, core=blocks.cores, around=parse.around(blocks))
 
 
 def _start_rows(batch, row, data, parse):
-    edges = listed(batch["blocks"].field("edges"), row, len(parse.offsets) - 1)
-    blocks = parse.blocks()
-    blocks = blocks[np.isin(parse.cores(blocks), edges)]
-    chosen = np.zeros(len(data) + 1, bool)
-    for step in range(BLOCK):
-        chosen[np.maximum(blocks - step, 0)] = True
-    starts = parse.starts[chosen[parse.starts]]
-    return pa.RecordBatch.from_arrays(
-        [
-            batch["doc"].take(pa.array(parse.rows(starts) + row)),
-            pa.array(parse.hasher(starts, starts + parse.length).view(np.int64)),
-        ],
-        ["doc", "run"],
-    )
+    starts = parse.blocks(1, _within(batch, row, parse, BLOCK, batch["blocks"].field("edges")))
+    return _run_rows(batch, row, parse, starts.low, run=starts.cores)
 
 
 def _kept_rows(batch, row, data, parse):
-    count, length = len(parse.offsets) - 1, parse.length
+    count = len(parse.offsets) - 1
     steps = np.zeros(len(data) + 1, np.int64)
-    throughout = listed(batch["blocks"].field("throughout"), row, count)
-    if len(throughout):
-        blocks = parse.blocks()
-        whole, surroundings = parse.surroundings(blocks)
-        blocks = blocks[whole & np.isin(surroundings, throughout)]
-        np.add.at(steps, blocks - BLOCK + 1, 1)
-        np.add.at(steps, blocks + length, -1)
-    singles = listed(batch["singles"], row, count)
-    if len(singles):
-        starts = parse.starts[np.isin(parse.hasher(parse.starts, parse.starts + length), singles)]
-        steps[starts] += 1
-        steps[starts + length] -= 1
+    levels = {REACH: batch["phrases"].field("throughout"), BLOCK: batch["blocks"].field("throughout"), 1: batch["singles"]}
+    for width, column in levels.items():
+        repeated = listed(column, row, count)
+        if len(repeated):
+            blocks = parse.blocks(width)
+            found = np.isin(parse.around(blocks), repeated)
+            np.add.at(steps, blocks.low[found], 1)
+            np.add.at(steps, blocks.high[found], -1)
     kept = np.cumsum(steps[:-1]) == 0
     # A removed run begins where a byte goes and the one before it stays or is another text's.
     opens = ~kept
@@ -201,7 +185,7 @@ def _kept(length: int) -> Callable:
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            repeated = pc.or_(batch["blocks"].is_valid(), batch["singles"].is_valid())
+            repeated = batch["phrases"].is_valid()
             yield from shorten([batch.filter(repeated)])
             whole = batch.filter(pc.invert(repeated))
             data = pc.fill_null(whole["text"], "").cast(pa.binary())
@@ -214,27 +198,6 @@ def _kept(length: int) -> Callable:
     return emit
 
 
-def _repeated_blocks(suffixes: DataFrame) -> DataFrame:
-    """``(doc, blocks)``: surroundings that have a copy, and cores with one whose surroundings may have none."""
-    classes = suffixes.groupBy("core", "around").agg(F.count(F.lit(1)).alias("places"))
-    has_copy = (F.col("around") != int(CUT)) & (F.col("places") > 1)
-    cores = (
-        classes.groupBy("core")
-        .agg(F.sum("places").alias("all_places"), F.min(has_copy).alias("all_copied"))
-        .filter("all_places > 1")
-        .withColumnRenamed("core", "of_core")
-    )
-    marked = classes.join(cores, classes["core"] == cores["of_core"]).select(
-        "of_core", F.col("around").alias("of_around"), has_copy.alias("has_copy"), (~F.col("all_copied")).alias("edge")
-    )
-    found = suffixes.join(marked, (suffixes["core"] == F.col("of_core")) & (suffixes["around"] == F.col("of_around")))
-    return (
-        found.groupBy("doc")
-        .agg(F.collect_list(F.when(F.col("has_copy"), F.col("around"))).alias("throughout"), F.collect_list(F.when(F.col("edge"), F.col("core"))).alias("edges"))
-        .select("doc", F.struct("throughout", "edges").alias("runs"))
-    )
-
-
 def remove_repeated_strings(
     docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -255,14 +218,11 @@ def remove_repeated_strings(
     doc = T.StructField("doc", texts.schema["doc"].dataType)
     long = lambda *names: T.StructType([doc, *(T.StructField(name, T.LongType()) for name in names)])
     parsed = repeated_runs(texts.mapInArrow(_each_slice(length, _parse_rows), long("run")))
-    suffixes = (
-        with_answers(texts, parsed=parsed)
-        .filter("parsed is not null")
-        .mapInArrow(_each_slice(length, _suffix_rows), long("core", "around"))
-    )
-    texts = with_answers(texts, blocks=_repeated_blocks(suffixes))
-    singles = repeated_runs(
-        texts.filter("size(blocks.edges) > 0").mapInArrow(_each_slice(length, _start_rows), long("run"))
-    )
+    rows = lambda found, of, *names: found.mapInArrow(_each_slice(length, of), long(*names))
+    phrases = with_answers(texts, parsed=parsed).filter("parsed is not null")
+    texts = with_answers(texts, phrases=repeated_blocks(rows(phrases, _phrase_rows, "core", "around")))
+    blocks = texts.filter("size(phrases.edges) > 0")
+    texts = with_answers(texts, blocks=repeated_blocks(rows(blocks, _block_rows, "core", "around")))
+    singles = repeated_runs(rows(texts.filter("size(blocks.edges) > 0"), _start_rows, "run"))
     result = long("n_bytes", "n_removed", "n_spans").add("kept_bytes", T.BinaryType())
     return with_answers(texts, singles=singles).mapInArrow(_kept(length), result).withColumnRenamed("doc", id_col)

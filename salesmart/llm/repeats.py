@@ -1,10 +1,15 @@
 """Finding fingerprints that occur more than once in a corpus, and telling each text which it has.
 
-Both substring operators ask the same question in several rounds: texts emit rows of
-``(doc, run)``, one for each place where a run of text starts, and need to know which of
-their runs also start anywhere else. Counting is a grouped aggregation (summed before the
-shuffle, so a run shared by a third of all texts costs one row per task) and the way back
-is a semi join whose large partitions adaptive execution can split.
+Both substring operators ask the same question in several rounds: texts emit one row for
+each place where a run of text starts, and need to know which of their runs also start
+anywhere else. Counting is a grouped aggregation (summed before the shuffle, so a run shared
+by a third of all texts costs one row per task) and the way back is a join whose large
+partitions adaptive execution can split.
+
+A long copied passage would cost a row for every start in it. So starts are first asked
+about in blocks: all starts of a block are repeated if its surroundings, from the first
+start to the end of the last one's run, stand somewhere else as well. Only blocks at the
+edges of copies are then looked at more closely.
 """
 
 from __future__ import annotations
@@ -30,6 +35,35 @@ def repeated_runs(runs: DataFrame) -> DataFrame:
     )
 
 
+def repeated_blocks(blocks: DataFrame) -> DataFrame:
+    """What is repeated of ``blocks(doc, core, around)``, as ``(doc, runs)`` with two lists per text.
+
+    ``core`` is the fingerprint of what all runs of a block share, ``around`` that of its
+    surroundings. ``runs.throughout`` lists surroundings with two or more places overall.
+    ``runs.edges`` lists cores with two or more places not all of which have a copy of their
+    surroundings, so that a part of such a block may be repeated still.
+    """
+    classes = blocks.groupBy("core", "around").agg(F.count(F.lit(1)).alias("places"))
+    cores = (
+        classes.groupBy("core")
+        .agg(F.sum("places").alias("all_places"), F.min("places").alias("fewest"))
+        .filter("all_places > 1")
+        .select(F.col("core").alias("of_core"), (F.col("fewest") == 1).alias("edge"))
+    )
+    marked = classes.join(cores, classes["core"] == cores["of_core"]).select(
+        "of_core", F.col("around").alias("of_around"), (F.col("places") > 1).alias("copied"), "edge"
+    )
+    return (
+        blocks.join(marked, (blocks["core"] == F.col("of_core")) & (blocks["around"] == F.col("of_around")))
+        .groupBy("doc")
+        .agg(
+            F.collect_list(F.when(F.col("copied"), F.col("around"))).alias("throughout"),
+            F.collect_list(F.when(F.col("edge"), F.col("core"))).alias("edges"),
+        )
+        .select("doc", F.struct("throughout", "edges").alias("runs"))
+    )
+
+
 def with_answers(texts: DataFrame, **answers: DataFrame) -> DataFrame:
     """``texts(doc, text)`` with one array column per answer table ``(doc, runs)``; null if none.
 

@@ -5,13 +5,13 @@ so hashing windows at every n-th word would miss matches. A difference cover D m
 a pair of elements for every difference: whatever the two starts are, some shift below v
 puts both texts on positions whose remainder is in D. So only positions in the cover are
 hashed (5 of every 21), each with the ``window - 20`` words that follow. Two equal windows
-always share such an anchor. Anchors found twice are then extended: every full window
-around them is hashed, and the windows that start at two or more places are removed.
+always share such an anchor. Anchors found twice are then extended: first to all windows
+around them at once and, where only some of those can be repeated, to each single one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,53 +20,73 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesmart.llm.fingerprints import SPACED, split_words, text_slices
-from salesmart.llm.repeats import listed, repeated_runs, with_answers
+from salesmart.llm.fingerprints import SPACED, RunHasher, split_words, text_slices
+from salesmart.llm.repeats import listed, repeated_blocks, repeated_runs, with_answers
 
 PERIOD = 21
 #: A perfect difference set: every remainder 1..20 is the difference of exactly one pair.
 COVER = (3, 6, 7, 12, 14)
+IN_COVER = np.isin(np.arange(PERIOD), COVER)
 
 
-def _run_rows(docs: pa.Array, rows: np.ndarray, runs: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [docs.take(pa.array(rows)), pa.array(runs.view(np.int64))], ["doc", "run"]
-    )
+class Anchored:
+    """The words of one slice of texts, with its anchors and the windows around each."""
 
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, window: int):
+        self.words = split_words(data, offsets, SPACED)
+        self.hasher = RunHasher(self.words.hashes)
+        at, runs = self.words.windows(window - PERIOD + 1)
+        rows = self.words.rows[at]
+        chosen = IN_COVER[(at - self.words.firsts[rows]) % PERIOD]
+        self.anchors, self.rows = at[chosen], rows[chosen]
+        # Anchors only propose places, so 48 bits will do and need less room on the way.
+        self.cores = runs[chosen] >> np.uint64(16)
+        self.low = np.maximum(self.anchors - PERIOD + 1, self.words.firsts[self.rows])
+        self.high = np.minimum(self.anchors + window, self.words.firsts[self.rows + 1])
 
-def _anchors(window: int):
-    in_cover = np.zeros(PERIOD, bool)
-    in_cover[list(COVER)] = True
+    def around(self) -> np.ndarray:
+        """Fingerprints of all windows around each anchor together."""
+        return self.hasher(self.low, self.high)
 
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, data, offsets in text_slices(batch["text"]):
-                words = split_words(data, offsets, SPACED)
-                at, runs = words.windows(window - PERIOD + 1)
-                rows = words.rows[at]
-                kept = in_cover[(at - words.firsts[rows]) % PERIOD]
-                yield _run_rows(batch["doc"], rows[kept] + row, runs[kept])
+    def covered(self, chosen: np.ndarray) -> np.ndarray:
+        """Which words lie around a chosen anchor."""
+        steps = np.zeros(len(self.words.rows) + 1, np.int64)
+        np.add.at(steps, self.low[chosen], 1)
+        np.add.at(steps, self.high[chosen], -1)
+        return np.cumsum(steps[:-1]) > 0
 
-    return emit
+
+def _run_rows(batch: pa.RecordBatch, rows: np.ndarray, **runs: np.ndarray) -> pa.RecordBatch:
+    docs = batch["doc"].take(pa.array(rows))
+    return pa.RecordBatch.from_arrays([docs, *(pa.array(x.view(np.int64)) for x in runs.values())], ["doc", *runs])
 
 
-def _windows_at_anchors(window: int):
+def _each_slice(window: int, body: Callable) -> Callable:
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, offsets in text_slices(batch["text"]):
-                shared = listed(batch["anchors"], row, len(offsets) - 1)
-                words = split_words(data, offsets, SPACED)
-                at, runs = words.windows(window - PERIOD + 1)
-                found = np.zeros(len(words.rows) + 1, np.int64)
-                found[at + 1] = np.isin(runs, shared)
-                found = np.cumsum(found)
-                at, runs = words.windows(window)
-                kept = found[at + PERIOD] > found[at]
-                yield _run_rows(batch["doc"], words.rows[at[kept]] + row, runs[kept])
+                yield body(batch, row, len(offsets) - 1, Anchored(data, offsets, window), window)
 
     return emit
 
 
+def _anchor_rows(batch, row, count, texts, window):
+    return _run_rows(batch, texts.rows + row, run=texts.cores)
+
+
+def _block_rows(batch, row, count, texts, window):
+    shared = np.isin(texts.cores, listed(batch["anchors"], row, count)) & (texts.high - texts.low >= window)
+    return _run_rows(batch, texts.rows[shared] + row, core=texts.cores[shared], around=texts.around()[shared])
+
+
+def _window_rows(batch, row, count, texts, window):
+    edges = np.isin(texts.cores, listed(batch["blocks"].field("edges"), row, count))
+    near = np.append(np.cumsum(texts.covered(edges)), 0)
+    at, runs = texts.words.windows(window)
+    chosen = near[at + window - 1] - near[at - 1] == window
+    return _run_rows(batch, texts.words.rows[at[chosen]] + row, run=runs[chosen])
+
+
 def _result(docs: pa.Array, kept: list[list[bytes]], removed: np.ndarray) -> pa.RecordBatch:
     texts = pa.array([b" ".join(words) for words in kept], pa.binary()).cast(pa.string())
     counts = pa.array(removed + np.array([len(words) for words in kept], np.int64))
@@ -77,13 +97,15 @@ def _remove(window: int):
     def shortened(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for row, data, offsets in text_slices(batch["text"]):
             count = len(offsets) - 1
-            words = split_words(data, offsets, SPACED)
+            anchored = Anchored(data, offsets, window)
+            words = anchored.words
+            kept = ~anchored.covered(np.isin(anchored.around(), listed(batch["blocks"].field("throughout"), row, count)))
             at, runs = words.windows(window)
             at = at[np.isin(runs, listed(batch["windows"], row, count))]
             steps = np.zeros(len(words.rows) + 1, np.int64)
             steps[at] += 1
             steps[at + window] -= 1
-            kept = np.cumsum(steps[:-1]) == 0
+            kept &= np.cumsum(steps[:-1]) == 0
             texts, removed = [], np.zeros(count, np.int64)
             for i in range(count):
                 mask = kept[words.firsts[i] : words.firsts[i + 1]]
@@ -94,7 +116,7 @@ def _remove(window: int):
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            repeated = batch["windows"].is_valid()
+            repeated = batch["blocks"].is_valid()
             yield from shortened(batch.filter(repeated))
             whole = batch.filter(pc.invert(repeated))
             texts = pc.fill_null(whole["text"], "").cast(pa.binary()).to_pylist()
@@ -120,20 +142,11 @@ def remove_repeated_windows(
         raise ValueError(f"window must be at least {PERIOD} words")
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
     doc = T.StructField("doc", texts.schema["doc"].dataType)
-    run_rows = T.StructType([doc, T.StructField("run", T.LongType())])
-    anchors = repeated_runs(texts.mapInArrow(_anchors(window), run_rows))
-    candidates = with_answers(texts, anchors=anchors).filter("anchors is not null")
-    windows = repeated_runs(candidates.mapInArrow(_windows_at_anchors(window), run_rows))
-    result = T.StructType(
-        [
-            doc,
-            T.StructField("n_words", T.LongType()),
-            T.StructField("n_removed", T.LongType()),
-            T.StructField("kept_text", T.StringType()),
-        ]
-    )
-    return (
-        with_answers(texts, windows=windows)
-        .mapInArrow(_remove(window), result)
-        .withColumnRenamed("doc", id_col)
-    )
+    long = lambda *names: T.StructType([doc, *(T.StructField(name, T.LongType()) for name in names)])
+    rows = lambda found, of, *names: found.mapInArrow(_each_slice(window, of), long(*names))
+    anchors = repeated_runs(rows(texts, _anchor_rows, "run"))
+    anchored = with_answers(texts, anchors=anchors).filter("anchors is not null")
+    texts = with_answers(texts, blocks=repeated_blocks(rows(anchored, _block_rows, "core", "around")))
+    windows = repeated_runs(rows(texts.filter("size(blocks.edges) > 0"), _window_rows, "run"))
+    result = long("n_words", "n_removed").add("kept_text", T.StringType())
+    return with_answers(texts, windows=windows).mapInArrow(_remove(window), result).withColumnRenamed("doc", id_col)
