@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.llm.fingerprints import BYTE_CODES, RunHasher, text_slices
-from salesmart.llm.repeats import listed, repeated_blocks, repeated_runs, with_answers
+from salesmart.llm.repeats import listed, repeated_blocks, repeated_runs, text_key, with_answers
 
 REACH = 200
 TRIGGER_BYTES = 12
@@ -114,8 +114,8 @@ def _each_slice(length: int, body: Callable) -> Callable:
 
 
 def _run_rows(batch, row, parse, places, **runs):
-    docs = batch["doc"].take(pa.array(parse.rows(places) + row))
-    return pa.RecordBatch.from_arrays([docs, *(pa.array(x.view(np.int64)) for x in runs.values())], ["doc", *runs])
+    keys = batch["key"].take(pa.array(parse.rows(places) + row))
+    return pa.RecordBatch.from_arrays([keys, *(pa.array(x.view(np.int64)) for x in runs.values())], ["key", *runs])
 
 
 def _parse_rows(batch, row, data, parse):
@@ -144,15 +144,29 @@ def _start_rows(batch, row, data, parse):
     return _run_rows(batch, row, parse, starts.low, run=starts.cores)
 
 
+def _open_start_rows(batch, row, data, parse):
+    """Starts at edges that do not lie in a block known to be repeated."""
+    edges = _within(batch, row, parse, BLOCK, batch["blocks"].field("edges"))
+    for width, name in ((REACH, "phrases"), (BLOCK, "blocks")):
+        blocks, known = _copied(batch[name].field("throughout"), row, parse, width)
+        edges &= ~np.repeat(known, blocks.sizes)
+    starts = parse.blocks(1, edges)
+    return _run_rows(batch, row, parse, starts.low, run=starts.cores)
+
+
+def _copied(runs: pa.Array, row: int, parse: Parse, width: int) -> tuple[Blocks, np.ndarray]:
+    """Blocks of ``width``, and which of them have a copy of their surroundings according to ``runs``."""
+    blocks = parse.blocks(width)
+    return blocks, np.isin(parse.around(blocks), listed(runs, row, len(parse.offsets) - 1))
+
+
 def _kept_rows(batch, row, data, parse):
     count = len(parse.offsets) - 1
     steps = np.zeros(len(data) + 1, np.int64)
     levels = {REACH: batch["phrases"].field("throughout"), BLOCK: batch["blocks"].field("throughout"), 1: batch["singles"]}
-    for width, column in levels.items():
-        repeated = listed(column, row, count)
-        if len(repeated):
-            blocks = parse.blocks(width)
-            found = np.isin(parse.around(blocks), repeated)
+    for width, runs in levels.items():
+        if len(runs.slice(row, count).flatten()):
+            blocks, found = _copied(runs, row, parse, width)
             np.add.at(steps, blocks.low[found], 1)
             np.add.at(steps, blocks.high[found], -1)
     kept = np.cumsum(steps[:-1]) == 0
@@ -214,15 +228,16 @@ def remove_repeated_strings(
     """
     if length < 2 * REACH:
         raise ValueError(f"length must be at least {2 * REACH} bytes")
-    texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
-    doc = T.StructField("doc", texts.schema["doc"].dataType)
-    long = lambda *names: T.StructType([doc, *(T.StructField(name, T.LongType()) for name in names)])
-    parsed = repeated_runs(texts.mapInArrow(_each_slice(length, _parse_rows), long("run")))
-    rows = lambda found, of, *names: found.mapInArrow(_each_slice(length, of), long(*names))
+    kind = docs.schema[id_col].dataType
+    texts = docs.select(text_key(F.col(id_col), kind).alias("key"), F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
+    long = lambda *names: T.StructType([T.StructField(name, T.LongType()) for name in names])
+    parsed = repeated_runs(texts.mapInArrow(_each_slice(length, _parse_rows), long("key", "run")))
+    rows = lambda found, of, *names: found.mapInArrow(_each_slice(length, of), long("key", *names))
     phrases = with_answers(texts, parsed=parsed).filter("parsed is not null")
     texts = with_answers(texts, phrases=repeated_blocks(rows(phrases, _phrase_rows, "core", "around")))
     blocks = texts.filter("size(phrases.edges) > 0")
     texts = with_answers(texts, blocks=repeated_blocks(rows(blocks, _block_rows, "core", "around")))
-    singles = repeated_runs(rows(texts.filter("size(blocks.edges) > 0"), _start_rows, "run"))
-    result = long("n_bytes", "n_removed", "n_spans").add("kept_bytes", T.BinaryType())
+    edges = texts.filter("size(blocks.edges) > 0")
+    singles = repeated_runs(rows(edges, _start_rows, "run"), asked=rows(edges, _open_start_rows, "run"))
+    result = T.StructType([T.StructField("doc", kind), *long("n_bytes", "n_removed", "n_spans"), T.StructField("kept_bytes", T.BinaryType())])
     return with_answers(texts, singles=singles).mapInArrow(_kept(length), result).withColumnRenamed("doc", id_col)

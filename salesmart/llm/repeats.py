@@ -16,8 +16,9 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def listed(column: pa.Array, row: int, count: int) -> np.ndarray:
@@ -25,24 +26,39 @@ def listed(column: pa.Array, row: int, count: int) -> np.ndarray:
     return np.unique(column.slice(row, count).flatten().to_numpy(zero_copy_only=False)).view(np.uint64)
 
 
-def repeated_runs(runs: DataFrame) -> DataFrame:
-    """``(doc, runs)``: for each text, those of its fingerprints with two or more places overall."""
+def text_key(ids: Column, kind: T.DataType) -> Column:
+    """A number that is never null and equal for equal ids.
+
+    Texts that share one get each other's answers, which does no harm: an answer is a
+    fingerprint that is repeated in the corpus, whatever text it is looked up in.
+    """
+    return F.coalesce(ids.cast("long"), F.lit(-1)) if isinstance(kind, T.IntegralType) else F.xxhash64(ids)
+
+
+def repeated_runs(runs: DataFrame, asked: DataFrame | None = None) -> DataFrame:
+    """``(key, runs)``: for each text, those of its fingerprints with two or more places overall.
+
+    ``asked`` has the rows to answer if not every row of ``runs(key, run)`` needs it.
+    """
     repeated = runs.groupBy("run").agg(F.count(F.lit(1)).alias("places")).filter("places > 1")
     return (
-        runs.join(repeated.select("run"), "run", "left_semi")
-        .groupBy("doc")
+        (asked or runs)
+        .join(repeated.select("run"), "run", "left_semi")
+        .groupBy("key")
         .agg(F.collect_list("run").alias("runs"))
     )
 
 
 def repeated_blocks(blocks: DataFrame) -> DataFrame:
-    """What is repeated of ``blocks(doc, core, around)``, as ``(doc, runs)`` with two lists per text.
+    """What is repeated of ``blocks(key, core, around)``, as ``(key, runs)`` with two lists per text.
 
     ``core`` is the fingerprint of what all runs of a block share, ``around`` that of its
     surroundings. ``runs.throughout`` lists surroundings with two or more places overall.
     ``runs.edges`` lists cores with two or more places not all of which have a copy of their
     surroundings, so that a part of such a block may be repeated still.
     """
+    # Said here, it holds for every use of the blocks, so that Spark shuffles their counts once.
+    blocks = blocks.filter("core is not null and around is not null")
     classes = blocks.groupBy("core", "around").agg(F.count(F.lit(1)).alias("places"))
     cores = (
         classes.groupBy("core")
@@ -55,22 +71,21 @@ def repeated_blocks(blocks: DataFrame) -> DataFrame:
     )
     return (
         blocks.join(marked, (blocks["core"] == F.col("of_core")) & (blocks["around"] == F.col("of_around")))
-        .groupBy("doc")
+        .groupBy("key")
         .agg(
             F.collect_list(F.when(F.col("copied"), F.col("around"))).alias("throughout"),
             F.collect_list(F.when(F.col("edge"), F.col("core"))).alias("edges"),
         )
-        .select("doc", F.struct("throughout", "edges").alias("runs"))
+        .select("key", F.struct("throughout", "edges").alias("runs"))
     )
 
 
 def with_answers(texts: DataFrame, **answers: DataFrame) -> DataFrame:
-    """``texts(doc, text)`` with one array column per answer table ``(doc, runs)``; null if none.
+    """``texts(key, ...)`` with one column per answer table ``(key, runs)``; null if none.
 
     Every round joins the same shuffled texts, so Spark moves them once.
     """
     for name, answer in answers.items():
-        key = f"{name}_doc"
-        renamed = answer.select(F.col("doc").alias(key), F.col("runs").alias(name))
-        texts = texts.join(renamed, texts["doc"].eqNullSafe(renamed[key]), "left").drop(key)
+        renamed = answer.select(F.col("key").alias("of_key"), F.col("runs").alias(name))
+        texts = texts.join(renamed, texts["key"] == renamed["of_key"], "left").drop("of_key")
     return texts

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.llm.fingerprints import SPACED, RunHasher, split_words, text_slices
-from salesmart.llm.repeats import listed, repeated_blocks, repeated_runs, with_answers
+from salesmart.llm.repeats import listed, repeated_blocks, repeated_runs, text_key, with_answers
 
 PERIOD = 21
 #: A perfect difference set: every remainder 1..20 is the difference of exactly one pair.
@@ -55,10 +55,14 @@ class Anchored:
         np.add.at(steps, self.high[chosen], -1)
         return np.cumsum(steps[:-1]) > 0
 
+    def copied(self, blocks: pa.Array, row: int, count: int) -> np.ndarray:
+        """Which words lie around an anchor whose surroundings have a copy."""
+        return self.covered(np.isin(self.around(), listed(blocks.field("throughout"), row, count)))
+
 
 def _run_rows(batch: pa.RecordBatch, rows: np.ndarray, **runs: np.ndarray) -> pa.RecordBatch:
-    docs = batch["doc"].take(pa.array(rows))
-    return pa.RecordBatch.from_arrays([docs, *(pa.array(x.view(np.int64)) for x in runs.values())], ["doc", *runs])
+    keys = batch["key"].take(pa.array(rows))
+    return pa.RecordBatch.from_arrays([keys, *(pa.array(x.view(np.int64)) for x in runs.values())], ["key", *runs])
 
 
 def _each_slice(window: int, body: Callable) -> Callable:
@@ -79,14 +83,26 @@ def _block_rows(batch, row, count, texts, window):
     return _run_rows(batch, texts.rows[shared] + row, core=texts.cores[shared], around=texts.around()[shared])
 
 
-def _window_rows(batch, row, count, texts, window):
+def _inside(marked: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+    """Which runs of ``size`` words from ``at`` consist of marked words."""
+    before = np.concatenate(([0], np.cumsum(marked)))
+    return before[at + size] - before[at] == size
+
+
+def _window_rows(batch, row, count, texts, window, unknown=False):
     edges = np.isin(texts.cores, listed(batch["blocks"].field("edges"), row, count))
-    near = np.append(np.cumsum(texts.covered(edges)), 0)
     at, runs = texts.words.windows(window)
-    chosen = near[at + window - 1] - near[at - 1] == window
+    chosen = _inside(texts.covered(edges), at, window)
+    if unknown:
+        chosen &= ~_inside(texts.copied(batch["blocks"], row, count), at, window)
     return _run_rows(batch, texts.words.rows[at[chosen]] + row, run=runs[chosen])
 
 
+def _open_window_rows(*of):
+    """Windows at edges that have a word not yet known to go."""
+    return _window_rows(*of, unknown=True)
+
+
 def _result(docs: pa.Array, kept: list[list[bytes]], removed: np.ndarray) -> pa.RecordBatch:
     texts = pa.array([b" ".join(words) for words in kept], pa.binary()).cast(pa.string())
     counts = pa.array(removed + np.array([len(words) for words in kept], np.int64))
@@ -99,7 +115,7 @@ def _remove(window: int):
             count = len(offsets) - 1
             anchored = Anchored(data, offsets, window)
             words = anchored.words
-            kept = ~anchored.covered(np.isin(anchored.around(), listed(batch["blocks"].field("throughout"), row, count)))
+            kept = ~anchored.copied(batch["blocks"], row, count)
             at, runs = words.windows(window)
             at = at[np.isin(runs, listed(batch["windows"], row, count))]
             steps = np.zeros(len(words.rows) + 1, np.int64)
@@ -140,13 +156,14 @@ def remove_repeated_windows(
     """
     if window < PERIOD:
         raise ValueError(f"window must be at least {PERIOD} words")
-    texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
-    doc = T.StructField("doc", texts.schema["doc"].dataType)
-    long = lambda *names: T.StructType([doc, *(T.StructField(name, T.LongType()) for name in names)])
-    rows = lambda found, of, *names: found.mapInArrow(_each_slice(window, of), long(*names))
+    kind = docs.schema[id_col].dataType
+    texts = docs.select(text_key(F.col(id_col), kind).alias("key"), F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
+    long = lambda *names: T.StructType([T.StructField(name, T.LongType()) for name in names])
+    rows = lambda found, of, *names: found.mapInArrow(_each_slice(window, of), long("key", *names))
     anchors = repeated_runs(rows(texts, _anchor_rows, "run"))
     anchored = with_answers(texts, anchors=anchors).filter("anchors is not null")
     texts = with_answers(texts, blocks=repeated_blocks(rows(anchored, _block_rows, "core", "around")))
-    windows = repeated_runs(rows(texts.filter("size(blocks.edges) > 0"), _window_rows, "run"))
-    result = long("n_words", "n_removed").add("kept_text", T.StringType())
+    edges = texts.filter("size(blocks.edges) > 0")
+    windows = repeated_runs(rows(edges, _window_rows, "run"), asked=rows(edges, _open_window_rows, "run"))
+    result = T.StructType([T.StructField("doc", kind), *long("n_words", "n_removed"), T.StructField("kept_text", T.StringType())])
     return with_answers(texts, windows=windows).mapInArrow(_remove(window), result).withColumnRenamed("doc", id_col)
