@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from salesmart.llm.components import connected_components
 from salesmart.llm.fingerprints import SPACED_FOLDED, RunHasher, Words, mix, split_words, text_slices
+from salesmart.llm.repeats import packed, unpacked
 
 TREES = 8
 LEVELS = 3
@@ -172,9 +173,9 @@ def _links(percent: int, size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                members = batch["members"].slice(i, 1).flatten()
-                docs, sets = members.field("doc"), []
-                for _, data, offsets in text_slices(members.field("text")):
+                members = next(unpacked([pa.RecordBatch.from_struct_array(batch["members"].slice(i, 1).flatten())]))
+                docs, sets = members["doc"], []
+                for _, data, offsets in text_slices(members["text"]):
                     rows, runs = _shingles(split_words(data, offsets, SPACED_FOLDED), size)
                     sets += np.split(runs, np.searchsorted(rows, np.arange(1, len(offsets) - 1)))
                 label = _groups(len(sets), _linked(sets, percent))
@@ -202,7 +203,12 @@ def _closeness(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _blocks(crowds: DataFrame) -> DataFrame:
-    """Deal crowded nodes into blocks, each with the node's most central texts."""
+    """Deal crowded nodes into blocks, each with the node's most central texts.
+
+    A crowd meets again in most trees, so each text is dealt only in the largest node it is in.
+    """
+    home = crowds.groupBy(F.col("doc").alias("of")).agg(F.max(F.struct("texts", "node"))["node"].alias("home"))
+    crowds = crowds.join(home, (crowds["doc"] == home["of"]) & (crowds["node"] == home["home"]), "left_semi")
     chosen = Window.partitionBy("node").orderBy(F.xxhash64("doc", "node"))
     sample = crowds.select("node", "doc", "sketch").withColumn("place", F.row_number().over(chosen)).filter(f"place <= {SAMPLE}")
     centres = sample.groupBy("node").agg(F.collect_list("sketch").alias("sample")).mapInArrow(_centres, "node long, centre binary")
@@ -334,6 +340,7 @@ def near_duplicates(
     heads = (
         sketches.filter("n_shingles > 0").groupBy("set_key", "n_shingles", "tokens", "sketch").agg(F.min("doc").alias("doc"))
     )
+    texts = packed(texts)
     nodes, crowds = _small_nodes(heads.filter("doc is not null"))
     links = _similar_pairs(nodes, texts, shingle_words, percent)
     groups = connected_components(links)

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.llm.fingerprints import BYTE_CODES, RunHasher, text_slices
-from salesmart.llm.repeats import listed, repeated_blocks, repeated_runs, text_key, with_answers
+from salesmart.llm.repeats import listed, packed, repeated_blocks, repeated_runs, text_key, unpacked, with_answers
 
 REACH = 200
 TRIGGER_BYTES = 12
@@ -106,7 +106,7 @@ def _each_slice(length: int, body: Callable) -> Callable:
     """A batch function that parses every slice of texts and yields what ``body`` makes of it."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in unpacked(batches):
             for row, data, offsets in text_slices(batch["text"]):
                 yield body(batch, row, data, Parse(data, offsets, length))
 
@@ -198,7 +198,7 @@ def _kept(length: int) -> Callable:
     shorten = _each_slice(length, _kept_rows)
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in unpacked(batches):
             repeated = batch["phrases"].is_valid()
             yield from shorten([batch.filter(repeated)])
             whole = batch.filter(pc.invert(repeated))
@@ -233,6 +233,7 @@ def remove_repeated_strings(
     long = lambda *names: T.StructType([T.StructField(name, T.LongType()) for name in names])
     parsed = repeated_runs(texts.mapInArrow(_each_slice(length, _parse_rows), long("key", "run")))
     rows = lambda found, of, *names: found.mapInArrow(_each_slice(length, of), long("key", *names))
+    texts = packed(texts)
     phrases = with_answers(texts, parsed=parsed).filter("parsed is not null")
     texts = with_answers(texts, phrases=repeated_blocks(rows(phrases, _phrase_rows, "core", "around")))
     blocks = texts.filter("size(phrases.edges) > 0")

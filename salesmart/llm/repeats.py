@@ -14,11 +14,15 @@ edges of copies are then looked at more closely.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 
 def listed(column: pa.Array, row: int, count: int) -> np.ndarray:
@@ -26,6 +30,34 @@ def listed(column: pa.Array, row: int, count: int) -> np.ndarray:
     return np.unique(column.slice(row, count).flatten().to_numpy(zero_copy_only=False)).view(np.uint64)
 
 
+def packed(texts: DataFrame) -> DataFrame:
+    """``texts`` with the ``text`` column compressed, which halves what is moved between executors."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        press = ZstdCompressor(level=1)
+        for batch in batches:
+            data = pc.fill_null(batch["text"], "").cast(pa.large_binary())
+            yield _with_text(batch, pa.array([press.compress(x) for x in data.to_pylist()], pa.binary()))
+
+    columns = [T.StructField("text", T.BinaryType()) if x.name == "text" else x for x in texts.schema]
+    return texts.mapInArrow(pack, T.StructType(columns))
+
+
+def unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches of a table that may come from ``packed``, with their texts as they were."""
+    press = ZstdDecompressor()
+    for batch in batches:
+        if pa.types.is_binary(batch["text"].type):
+            texts = pa.array([press.decompress(x) for x in batch["text"].to_pylist()], pa.large_binary())
+            batch = _with_text(batch, texts.cast(pa.large_string()))
+        yield batch
+
+
+def _with_text(batch: pa.RecordBatch, texts: pa.Array) -> pa.RecordBatch:
+    names = batch.schema.names
+    return pa.RecordBatch.from_arrays([texts if name == "text" else batch[name] for name in names], names)
+
+
 def text_key(ids: Column, kind: T.DataType) -> Column:
     """A number that is never null and equal for equal ids.
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.llm.fingerprints import SPACED, RunHasher, split_words, text_slices
-from salesmart.llm.repeats import listed, repeated_blocks, repeated_runs, text_key, with_answers
+from salesmart.llm.repeats import listed, packed, repeated_blocks, repeated_runs, text_key, unpacked, with_answers
 
 PERIOD = 21
 #: A perfect difference set: every remainder 1..20 is the difference of exactly one pair.
@@ -67,7 +67,7 @@ def _run_rows(batch: pa.RecordBatch, rows: np.ndarray, **runs: np.ndarray) -> pa
 
 def _each_slice(window: int, body: Callable) -> Callable:
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in unpacked(batches):
             for row, data, offsets in text_slices(batch["text"]):
                 yield body(batch, row, len(offsets) - 1, Anchored(data, offsets, window), window)
 
@@ -131,7 +131,7 @@ def _remove(window: int):
             yield _result(batch["doc"].slice(row, count), texts, removed)
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in unpacked(batches):
             repeated = batch["blocks"].is_valid()
             yield from shortened(batch.filter(repeated))
             whole = batch.filter(pc.invert(repeated))
@@ -161,6 +161,7 @@ def remove_repeated_windows(
     long = lambda *names: T.StructType([T.StructField(name, T.LongType()) for name in names])
     rows = lambda found, of, *names: found.mapInArrow(_each_slice(window, of), long("key", *names))
     anchors = repeated_runs(rows(texts, _anchor_rows, "run"))
+    texts = packed(texts)
     anchored = with_answers(texts, anchors=anchors).filter("anchors is not null")
     texts = with_answers(texts, blocks=repeated_blocks(rows(anchored, _block_rows, "core", "around")))
     edges = texts.filter("size(blocks.edges) > 0")
