@@ -232,17 +232,20 @@ def _stray_blocks(crowds: DataFrame, groups: DataFrame) -> DataFrame:
     """Small nodes that bring each text outside its crowd's largest group together with all of the crowd."""
     placed = (
         crowds.join(groups, crowds["doc"] == groups["vertex"], "left")
-        .select("node", "doc", "sketch", "texts", F.coalesce("component", "doc").alias("group"))
+        .select("node", "doc", "sketch", F.coalesce("component", "doc").alias("group"))
         .checkpoint()
     )
     sizes = placed.groupBy("node", "group").agg(F.count(F.lit(1)).alias("size"))
-    main = (
-        sizes.groupBy("node")
-        .agg(F.max(F.struct("size", "group"))["group"].alias("main"), (F.sum("size") - F.max("size")).alias("strays"))
+    main = sizes.groupBy("node").agg(F.max(F.struct("size", "group"))["group"].alias("main"))
+    # The same crowd stands in many nodes; those with the same main group are settled together.
+    merged = placed.join(main, "node").select(F.xxhash64("main").alias("node"), "main", "group", "doc", "sketch").distinct()
+    counts = (
+        merged.groupBy(F.col("node").alias("of_node"))
+        .agg(F.count(F.lit(1)).alias("texts"), F.count_if(F.col("group") != F.col("main")).alias("strays"))
         .filter("strays > 0")
     )
     dealt = (
-        placed.join(main, "node")
+        merged.join(counts, merged["node"] == counts["of_node"])
         .withColumn("blocks", F.ceil(F.col("texts") / F.lit(LEAF // 2)))
         .withColumn("parts", F.ceil(F.col("strays") / F.lit(LEAF // 2)))
     )
@@ -288,9 +291,9 @@ def _all(parts: list[DataFrame]) -> DataFrame:
     return whole
 
 
-def _similar_pairs(nodes: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Links ``(a, b)`` that connect all texts of a node whose full sets are similar enough."""
-    doc = texts.schema["doc"].dataType
+def _candidates(nodes: DataFrame, percent: int) -> DataFrame:
+    """``(list, of)``: the texts of each node that sketches connect, as lists to be compared."""
+    doc = nodes.schema["doc"].dataType
     alike = (
         nodes.groupBy("node")
         .agg(F.collect_list(F.struct("doc", "sketch")).alias("members"))
@@ -300,7 +303,12 @@ def _similar_pairs(nodes: DataFrame, texts: DataFrame, shingle_words: int, perce
         .select(F.array_sort("docs").alias("docs"))
         .distinct()
     )
-    lists = alike.select(F.xxhash64("docs").alias("list"), F.explode("docs").alias("of"))
+    return alike.select(F.xxhash64("docs").alias("list"), F.explode("docs").alias("of"))
+
+
+def _similar_pairs(lists: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Links ``(a, b)`` that connect all texts of a list whose full sets are similar enough."""
+    doc = texts.schema["doc"].dataType
     return (
         lists.join(texts, lists["of"] == texts["doc"])
         .groupBy("list")
@@ -340,12 +348,13 @@ def near_duplicates(
     heads = (
         sketches.filter("n_shingles > 0").groupBy("set_key", "n_shingles", "tokens", "sketch").agg(F.min("doc").alias("doc"))
     )
-    texts = packed(texts)
     nodes, crowds = _small_nodes(heads.filter("doc is not null"))
-    links = _similar_pairs(nodes, texts, shingle_words, percent)
-    groups = connected_components(links)
+    lists = _candidates(nodes, percent).checkpoint()
+    wanted = lists.select("of") if crowds is None else lists.select("of").union(crowds.select("doc"))
+    texts = packed(texts).join(wanted.distinct(), F.col("doc") == F.col("of"), "left_semi").checkpoint()
+    groups = connected_components(_similar_pairs(lists, texts, shingle_words, percent))
     if crowds is not None:
-        further = _similar_pairs(_stray_blocks(crowds, groups), texts, shingle_words, percent)
+        further = _similar_pairs(_candidates(_stray_blocks(crowds, groups), percent), texts, shingle_words, percent)
         groups = connected_components(groups.toDF("a", "b").union(further))
     headed = heads.select(F.col("set_key").alias("of_set"), F.col("n_shingles").alias("of_size"), F.col("doc").alias("head"))
     component = (
