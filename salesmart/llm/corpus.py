@@ -71,8 +71,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """A learned quality score per document; a third of the documents is never learned from."""
     docs = _documents(spark, folder)
     held_out = lambda key: F.crc32(key.cast("string").cast("binary")) % 3 == 1
-    labels = read_table(spark, folder, "labels").select(F.col("doc_id").alias("of_doc"), F.col("quality").alias("label"))
-    labelled = docs.join(labels.filter(~held_out(F.col("of_doc"))), docs["doc_id"] == F.col("of_doc")).select("text", "label")
+    labels = read_table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
+    labelled = quality_model.labelled_texts(docs, labels.filter(~held_out(F.col("doc_id"))))
     score = quality_model.quality_score(docs, F.col("text"), quality_model.train(labelled))
     return docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score.alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int")

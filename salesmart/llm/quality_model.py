@@ -87,6 +87,18 @@ def fit_weights(texts: pa.Array, labels: np.ndarray, training: Training) -> np.n
     return weights(slice(None)).astype(np.float32)
 
 
+def labelled_texts(
+    docs: DataFrame, labels: DataFrame, max_texts: int = Training.max_texts, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """``(text, label)`` for at most ``max_texts`` rows of ``labels(id_col, label)``, taken in hashed order.
+
+    The chosen labels are bounded and so broadcast; the texts of ``docs`` stay where they are.
+    """
+    chosen = labels.select(F.col(id_col).alias("of_doc"), "label").filter("label is not null and of_doc is not null")
+    chosen = chosen.orderBy(F.xxhash64("of_doc", "label"), "of_doc", "label").limit(max_texts)
+    return docs.join(F.broadcast(chosen), docs[id_col] == F.col("of_doc")).select(F.col(text_col).alias("text"), "label")
+
+
 def train(labelled: DataFrame, training: Training = Training()) -> np.ndarray:
     """Learn from ``labelled(text, label)``, on at most ``max_texts`` rows in hashed order.
 
