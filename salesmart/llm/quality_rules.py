@@ -104,6 +104,8 @@ def _cutoffs(measured: DataFrame, min_texts: int, spread: float) -> DataFrame:
     by_group = measured.groupBy("lang", "source").agg(
         F.count(F.lit(1)).alias("texts"), *(F.kll_sketch_agg_double(F.col(m)).alias(m) for m in MEASURES)
     )
+    # A few sketches per source, used twice: kept, so that the texts are measured once for them.
+    by_group = by_group.checkpoint()
     by_lang = by_group.groupBy("lang").agg(*(F.kll_merge_agg_double(F.col(m)).alias(f"lang_{m}") for m in MEASURES))
     by_lang = by_lang.withColumnRenamed("lang", "whole_lang")
 
