@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart.llm.columns import bind
 from salesmart.llm.fingerprints import mix
 
 SPACE = r"[\x20\x09-\x0D]+"
@@ -84,7 +85,7 @@ def _permuted(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarra
     return value.astype(np.int64)
 
 
-def _pieces(docs: DataFrame, targets: DataFrame, block_words: int) -> DataFrame:
+def _pieces(docs: DataFrame, targets: DataFrame, block_words: int, with_text: bool) -> DataFrame:
     """Each text's words as pieces of its source's blocks: ``(number, block, first, words, ...)``."""
     total = docs.count()
     stretches = total // STRETCH_TEXTS + 1
@@ -107,15 +108,21 @@ def _pieces(docs: DataFrame, targets: DataFrame, block_words: int) -> DataFrame:
         .withColumn("begin", F.col("begin") + F.col("offset"))
         .filter("size > 0")
     )
-    size = F.lit(block_words)
-    blocks = F.sequence(F.floor(F.col("begin") / size), F.floor((F.col("begin") + F.col("size") - 1) / size))
-    first = F.greatest(F.col("block") * size - F.col("begin"), F.lit(0))
-    end = F.least((F.col("block") + 1) * size - F.col("begin"), F.col("size"))
-    return (
-        laid.select("doc", "source", "text", "size", "begin", "number", F.explode(blocks).alias("block"))
-        .withColumn("first", first)
-        .withColumn("words", end - first)
-    )
+    size, begin = F.lit(block_words), F.col("begin")
+    blocks = F.sequence(F.floor(begin / size), F.floor((begin + F.col("size") - 1) / size))
+
+    def piece(block: Column, words: Column | None) -> Column:
+        first = F.greatest(block * size - begin, F.lit(0))
+        count = F.least((block + 1) * size - begin, F.col("size")) - first
+        fields = [block.alias("block"), first.alias("first"), count.alias("words")]
+        if words is not None:
+            fields.append(F.array_join(F.slice(words, (first + 1).cast("int"), count.cast("int")), " ").alias("text"))
+        return F.struct(*fields)
+
+    # Texts are cut here, so that each piece travels with its own words only.
+    words = F.filter(F.split("text", SPACE), lambda word: word != "")
+    pieces = bind(words, lambda w: F.transform(blocks, lambda b: piece(b, w))) if with_text else F.transform(blocks, lambda b: piece(b, None))
+    return laid.select("doc", "source", "number", F.explode(pieces).alias("piece")).select("doc", "source", "number", "piece.*")
 
 
 def _shard_draws(plan: list[tuple[int, float]], shard_blocks: int, total: int, seed: int):
@@ -170,13 +177,14 @@ def mix_sources(
     id_col: str = "doc_id",
     text_col: str = "text",
     source_col: str = "source",
+    with_text: bool = True,
 ) -> DataFrame:
     """Draw a mix of as many words as ``docs`` has, with each source near its target.
 
     See ``source_targets`` for the targets. Returns the mix as pieces of text, one row per
     text in each drawn block: ``shard``, ``block`` and ``source`` say where it stands,
     ``first`` and ``words`` which words of ``id_col`` it holds, and ``text`` is these words
-    joined by one space. No block, so no text, is used more than ``max_repeats`` times.
+    joined by one space (left out unless ``with_text``). No block, so no text, is used more than ``max_repeats`` times.
 
     Words are runs without white space. Null and empty texts have none and never appear. A
     null source is a source like others. Repeated rows are texts of their own. Other columns
@@ -209,21 +217,13 @@ def mix_sources(
         .select("shard", "number", "draws", "earlier", "blocks")
         .mapInArrow(_slots(max_repeats, seed), "shard long, number long, block long")
     )
-    words = F.filter(F.split("text", SPACE), lambda word: word != "")
-    return slots.join(_pieces(sized, targets, block_words), ["number", "block"]).select(
-        "shard",
-        "block",
-        "source",
-        F.col("doc").alias(id_col),
-        "first",
-        "words",
-        F.array_join(F.slice(words, (F.col("first") + 1).cast("int"), F.col("words").cast("int")), " ").alias("text"),
-    )
+    columns = ["shard", "block", "source", F.col("doc").alias(id_col), "first", "words", *(["text"] if with_text else [])]
+    return slots.join(_pieces(sized, targets, block_words, with_text), ["number", "block"]).select(*columns)
 
 
 def mixed_shares(docs: DataFrame, **options) -> DataFrame:
     """How much of each document a mix takes: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``."""
-    taken = mix_sources(docs, **options).groupBy(F.col("doc_id").alias("of_doc")).agg(F.sum("words").alias("taken"))
+    taken = mix_sources(docs, with_text=False, **options).groupBy(F.col("doc_id").alias("of_doc")).agg(F.sum("words").alias("taken"))
     sized = docs.select("doc_id", "source", count_words(F.col("text")).alias("size"))
     targets = source_targets(sized).withColumnRenamed("source", "of_source").checkpoint()
     if targets.count() <= BROADCAST_SOURCES:

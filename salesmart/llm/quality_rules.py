@@ -16,6 +16,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.llm.columns import bind
+
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
 REPEAT_WINDOW = 5
@@ -24,11 +26,6 @@ REPEAT_WINDOW = 5
 MEASURES = {"symbol_share": 0.05, "capital_share": 0.15, "repeated_line_share": 0.3, "word_length": 6.0}
 
 
-def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, however often ``body`` uses it."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
-
-
 def _repeat_words(words: Column) -> Column:
     """Words inside windows of five words that occur twice or more in the same text."""
 
@@ -40,12 +37,12 @@ def _repeat_words(words: Column) -> Column:
 
     def covered(runs: Column) -> Column:
         placed = F.sort_array(F.transform(runs, lambda run, i: F.struct(run.alias("run"), i.alias("at"))))
-        return _bind(placed, repeated)
+        return bind(placed, repeated)
 
     def repeated(placed: Column) -> Column:
         same = lambda run, k: F.coalesce(F.get(placed, k)["run"] == run, F.lit(False))
         twice = F.filter(placed, lambda x, k: same(x["run"], k - 1) | same(x["run"], k + 1))
-        return _bind(F.sort_array(F.transform(twice, lambda x: x["at"])), total)
+        return bind(F.sort_array(F.transform(twice, lambda x: x["at"])), total)
 
     def total(places: Column) -> Column:
         steps = F.transform(
@@ -58,7 +55,7 @@ def _repeat_words(words: Column) -> Column:
 
     long_enough = F.size(words) >= REPEAT_WINDOW
     return F.when(
-        long_enough, _bind(F.transform(words, lambda word: F.xxhash64(word)), lambda codes: _bind(windows(codes), count))
+        long_enough, bind(F.transform(words, lambda word: F.xxhash64(word)), lambda codes: bind(windows(codes), count))
     ).otherwise(0)
 
 
@@ -73,9 +70,9 @@ def text_measures(text: Column) -> Column:
     text = F.coalesce(text, F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     words = F.filter(F.split(text, SPACE), lambda word: word != "")
-    counted = _bind(words, lambda w: F.struct(F.size(w).alias("n"), _repeat_words(w).alias("repeated")))
-    counted_lines = _bind(lines, lambda x: F.struct(F.size(x).alias("n"), F.size(F.array_distinct(x)).alias("kinds")))
-    return _bind(
+    counted = bind(words, lambda w: F.struct(F.size(w).alias("n"), _repeat_words(w).alias("repeated")))
+    counted_lines = bind(lines, lambda x: F.struct(F.size(x).alias("n"), F.size(F.array_distinct(x)).alias("kinds")))
+    return bind(
         F.struct(counted.alias("words"), counted_lines.alias("lines")),
         lambda x: F.struct(
             x["words"]["n"].cast("long").alias("n_words"),

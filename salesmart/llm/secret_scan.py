@@ -15,6 +15,8 @@ from math import log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.llm.columns import bind
+
 ASSIGN = (
     r"""(?:(?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 )
@@ -32,11 +34,6 @@ ALPHABET = "abcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 SPANS = "array<struct<start:int,kind:int,end:int>>"
 
 
-def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, however often ``body`` uses it."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
-
-
 def character_pairs(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio of each pair of characters, from ``samples(sample, random)``.
 
@@ -104,9 +101,9 @@ def _looks_random(ratios: list[float]) -> Callable[[Column], Column]:
             ),
             lambda done: done["sum"],
         )
-        return _bind(ratio, lambda r: (r >= LEAST_RATIO) & (r >= LEAST_MEAN_RATIO * (F.size(codes) - 1)))
+        return bind(ratio, lambda r: (r >= LEAST_RATIO) & (r >= LEAST_MEAN_RATIO * (F.size(codes) - 1)))
 
-    return lambda text: _bind(F.transform(F.filter(F.split(F.lower(text), ""), lambda x: x != ""), code), total)
+    return lambda text: bind(F.transform(F.filter(F.split(F.lower(text), ""), lambda x: x != ""), code), total)
 
 
 def secret_spans(text: Column, ratios: list[float]) -> Column:
@@ -125,7 +122,7 @@ def secret_spans(text: Column, ratios: list[float]) -> Column:
     )
     other = _matches(text, CANDIDATE, 3, None, _looks_random(ratios))
     apart = lambda known: F.filter(other, lambda x: ~F.exists(known, lambda y: (x["start"] < y["end"]) & (y["start"] < x["end"])))
-    return _bind(shaped, lambda known: F.sort_array(F.concat(known, apart(known))))
+    return bind(shaped, lambda known: F.sort_array(F.concat(known, apart(known))))
 
 
 def _listed(spans: Column) -> Column:
@@ -164,4 +161,4 @@ def redact_secrets(docs: DataFrame, samples: DataFrame, text_col: str = "text",
         ended = lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text)))
         return F.when(F.size(spans) > 0, F.aggregate(spans, start, skip, ended)).otherwise(text)
 
-    return docs.withColumn(text_col, _bind(secret_spans(text, character_pairs(samples)), without))
+    return docs.withColumn(text_col, bind(secret_spans(text, character_pairs(samples)), without))
