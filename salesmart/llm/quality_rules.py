@@ -23,7 +23,7 @@ SYMBOLS = r"[#*$%&|<>]"
 REPEAT_WINDOW = 5
 
 #: Measures with an adaptive cutoff, and the least distance from the upper quartile that counts.
-MEASURES = {"symbol_share": 0.05, "capital_share": 0.15, "repeated_line_share": 0.3, "word_length": 6.0}
+MEASURES = {"symbol_share": 0.05, "capital_share": 0.15, "repeated_line_share": 0.4, "word_length": 6.0}
 
 
 def _repeat_words(words: Column) -> Column:
