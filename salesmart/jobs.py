@@ -121,7 +121,7 @@ def build_dim_rep(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_sales_facts(spark: SparkSession, folder: str) -> DataFrame:
     staged, reps = _staged(spark, folder), _reps(spark, folder)
-    matched = star.matched_sales(staged, reps)
+    matched = star.matched_totals(staged, reps)
     return star.build_sales_facts(
         matched, star.build_dim_date(staged), star.build_dim_region(reps)
     ).df
@@ -129,7 +129,7 @@ def build_sales_facts(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_rep_facts(spark: SparkSession, folder: str) -> DataFrame:
     staged, reps = _staged(spark, folder), _reps(spark, folder)
-    matched = star.matched_sales(staged, reps)
+    matched = star.matched_totals(staged, reps)
     return star.build_rep_facts(
         matched, star.build_dim_date(staged), normalize.build_products(staged)
     ).df
@@ -138,7 +138,7 @@ def build_rep_facts(spark: SparkSession, folder: str) -> DataFrame:
 def rep_facts_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly revenue, units and sale count per rep, summed from the rep facts."""
     staged, reps = _staged(spark, folder), _reps(spark, folder)
-    matched = star.matched_sales(staged, reps)
+    matched = star.matched_totals(staged, reps)
     dim_date = star.build_dim_date(staged)
     facts = star.build_rep_facts(matched, dim_date, normalize.build_products(staged))
     return star.rep_facts_by_year(facts.df, dim_date)
@@ -147,7 +147,7 @@ def rep_facts_by_year(spark: SparkSession, folder: str) -> DataFrame:
 def query_tables(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """Top k reps per year asked as SQL text over the star tables built from the folder."""
     staged, reps = _staged(spark, folder), _reps(spark, folder)
-    matched = star.matched_sales(staged, reps)
+    matched = star.matched_totals(staged, reps)
     dim_date = star.build_dim_date(staged)
     facts = star.build_rep_facts(matched, dim_date, normalize.build_products(staged))
     tables = {"dimDate": dim_date.df, "dimRep": star.build_dim_rep(reps), "rep_facts": facts.df}
@@ -281,11 +281,14 @@ def check_column_limits(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def delete_set_null(spark: SparkSession, folder: str, divisor: int = 10) -> DataFrame:
+    """Store the reps without those divisible by ``divisor``, and all sales, theirs without a rep."""
     staged, reps = _staged(spark, folder), _reps(spark, folder)
     sales = normalize.build_sales(staged).df
     deleted = reps.where(F.col("rID") % divisor == 0).select("rID")
-    _, sales_after = quality.delete_reps_set_null(reps, sales, deleted)
-    return sales_after
+    reps_after, sales_after = quality.delete_reps_set_null(reps, sales, deleted)
+    stored = {"reps": (reps_after, NORMALIZED["reps"]), "sales": (sales_after, NORMALIZED["sales"])}
+    locations = store.refresh_tables(stored, warehouse_for(spark, folder), "reps_deleted")
+    return store.read_stored(spark, NORMALIZED["sales"], locations["sales"])
 
 
 def reconcile_layers(spark: SparkSession, folder: str) -> DataFrame:

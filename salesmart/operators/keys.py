@@ -4,9 +4,8 @@ A global ``row_number()`` runs in a single partition, which does not scale past
 small dimension. Instead the rows are range-partitioned and sorted, checkpointed
 (range bounds are sampled, so the layout must be fixed before it is counted), and
 each row's id is its partition's offset plus its position inside the partition.
-Only one number per partition reaches the driver, and the offset table that is
-broadcast back has one row per partition, so both are bounded by the partition
-count rather than by the data.
+Only two numbers per partition reach the driver, and the offsets that go back are one
+number per partition, so both are bounded by the partition count rather than by the data.
 """
 
 from __future__ import annotations
@@ -14,25 +13,19 @@ from __future__ import annotations
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.session import checkpoint_dir
 
 _POS = "_salesmart_pos"
 _PART = "_salesmart_part"
-_OFFSET = "_salesmart_offset"
 _POSITION_BITS = 33
 
-# Largest distinct set numbered by one window in a single task; sorting this many
-# lookup values in one task takes well under a second.
-SINGLE_TASK_ROWS = 200_000
-
-
 @dataclass(frozen=True)
 class Keyed:
     """A table with its generated key, its exact row count and, when measured, the
-    total size of its values in bytes."""
+    total size of the values it is ordered by, in bytes."""
 
     df: DataFrame
     rows: int
@@ -56,60 +49,25 @@ def with_dense_ids(
     equal on ``order`` can still be spread over several range partitions; they do
     not appear in the result. Rows equal on ``order`` get consecutive ids.
     """
-    spark = df.sparkSession
-    checkpoint_dir(spark)
+    checkpoint_dir(df.sparkSession)
     tiebreak = tiebreak or []
     sort_keys = [_ascending(c) for c in list(order) + list(tiebreak)]
     ordered = df.orderBy(*sort_keys).checkpoint(eager=True)
     tagged = ordered.withColumn(_POS, F.monotonically_increasing_id())
     part = F.shiftright(F.col(_POS), _POSITION_BITS)
-    sizes = {
-        row[0]: row[1]
-        for row in tagged.groupBy(part.alias(_PART)).agg(F.count(F.lit(1))).collect()
-    }
-    total = sum(sizes.values())
-    parts = sorted(sizes)
-    starts = [0] + list(accumulate(sizes[p] for p in parts))[:-1]
-    offsets = spark.createDataFrame(
-        list(zip(parts, starts)), f"{_PART} bigint, {_OFFSET} bigint"
-    )
+    width = sum(F.coalesce(F.octet_length((F.col(c) if isinstance(c, str) else c).cast("string")), F.lit(0)) for c in order)
+    counted = tagged.groupBy(part.alias(_PART)).agg(F.count(F.lit(1)), F.sum(width)).collect()
+    sizes = {row[0]: row[1] for row in counted}
+    partitions = range(max(sizes, default=0) + 1)
+    starts = list(accumulate((sizes.get(p, 0) for p in partitions), initial=0))[:-1]
     position = F.col(_POS).bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
-    numbered = (
-        tagged.withColumn(_PART, part)
-        .join(F.broadcast(offsets), _PART)
-        .withColumn(id_col, F.col(_OFFSET) + position + F.lit(1))
-    )
-    drop = {_POS, _PART, _OFFSET} | {c for c in tiebreak if isinstance(c, str)}
+    first = F.get(F.lit(starts).cast("array<bigint>"), part.cast("int"))
+    numbered = tagged.withColumn(id_col, first + position + F.lit(1))
+    drop = {_POS} | {c for c in tiebreak if isinstance(c, str)}
     out_cols = [id_col] + [c for c in df.columns if c not in drop and c != id_col]
-    return Keyed(numbered.select(*out_cols), total)
-
-
-def unique_with_ids(
-    df: DataFrame, order: list[str], id_col: str, single_task_rows: int = SINGLE_TASK_ROWS
-) -> Keyed:
-    """Number rows that are unique on ``order`` 1..n in its ascending order.
+    return Keyed(numbered.select(*out_cols), sum(sizes.values()), sum(row[2] for row in counted))
 
-    The rows are counted first. Up to ``single_task_rows`` of them are numbered by
-    one ``row_number()`` window (unique on the whole sort key, so the numbering is
-    deterministic) and checkpointed, so every later use reads the small result
-    instead of recomputing it. Larger sets take the distributed path of
-    ``with_dense_ids``. The size of the order columns' values is measured too.
-    """
-    width = sum(F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in order)
-    stats = df.agg(F.count(F.lit(1)), F.sum(width)).first()
-    rows, value_bytes = stats[0], stats[1] or 0
-    if rows > single_task_rows:
-        keyed = with_dense_ids(df, order, id_col)
-        return Keyed(keyed.df, keyed.rows, value_bytes)
-    checkpoint_dir(df.sparkSession)
-    window = Window.orderBy(*[_ascending(c) for c in order])
-    others = [c for c in df.columns if c != id_col]
-    numbered = df.select(F.row_number().over(window).cast("bigint").alias(id_col), *others)
-    return Keyed(numbered.checkpoint(eager=True), rows, value_bytes)
 
-
-def distinct_with_ids(
-    df: DataFrame, columns: list[str], id_col: str, single_task_rows: int = SINGLE_TASK_ROWS
-) -> Keyed:
+def distinct_with_ids(df: DataFrame, columns: list[str], id_col: str) -> Keyed:
     """Distinct rows of ``columns`` numbered 1..n in their ascending order."""
-    return unique_with_ids(df.select(*columns).distinct(), columns, id_col, single_task_rows)
+    return with_dense_ids(df.select(*columns).distinct(), columns, id_col)

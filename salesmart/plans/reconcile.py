@@ -45,16 +45,15 @@ def layer_totals(
 def reconcile_layers(staged: DataFrame, reps: DataFrame) -> DataFrame:
     """Build every layer from staged sales and reps and total each one.
 
-    Each layer goes through every join that could lose or repeat a row (lookups,
-    rep match, dimension keys); only the final numbering, which keeps every row,
-    is left out, since totals do not depend on it.
+    The totals are those of the built tables, so a row lost anywhere on the way,
+    numbering included, shows up as a difference.
     """
     lookups = normalize.build_lookups(staged)
-    sales = normalize.sales_rows(staged, lookups)
-    matched = star.matched_sales(staged, reps)
+    sales = normalize.build_sales(staged, lookups).df
+    matched = star.matched_totals(staged, reps)
     dim_date = star.build_dim_date(staged)
-    sales_facts = star.sales_fact_rows(matched, dim_date, star.build_dim_region(reps))
-    rep_facts = star.rep_fact_rows(matched, dim_date, lookups.products)
+    sales_facts = star.build_sales_facts(matched, dim_date, star.build_dim_region(reps)).df
+    rep_facts = star.build_rep_facts(matched, dim_date, lookups.products).df
     rep_ids = reps.select(F.col("rID").alias("_rid")).distinct()
     unmatched = staged.join(rep_ids, staged["repID"] == rep_ids["_rid"], "left_anti")
     return layer_totals(staged, sales, unmatched, sales_facts, rep_facts)

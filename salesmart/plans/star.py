@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.operators.keys import Keyed, distinct_with_ids, unique_with_ids
+from salesmart.operators.keys import Keyed, distinct_with_ids, with_dense_ids
 from salesmart.operators.lookups import attach_id, sized_broadcast
 from salesmart.schema import MONEY_SUM, STAR
 
@@ -23,6 +23,18 @@ def matched_sales(staged: DataFrame, reps: DataFrame) -> DataFrame:
     return staged.join(rep_cols, staged["repID"] == rep_cols["rID"], "inner")
 
 
+def matched_totals(staged: DataFrame, reps: DataFrame, product: str = "product") -> DataFrame:
+    """Sales summed per date, rep id and product, joined to their rep: adds rID, firstName, surName, territory.
+
+    ``txns`` counts the sales in each row. They are summed before the join, so that a rep
+    with most of all sales brings a few rows per day to it.
+    """
+    daily = staged.groupBy("saleDate", "repID", product).agg(
+        F.sum("total").alias("total"), F.sum("qty").alias("qty"), F.count(F.lit(1)).alias("txns")
+    )
+    return matched_sales(daily, reps)
+
+
 def build_dim_date(staged: DataFrame) -> Keyed:
     """Each distinct sale date (the null date included) with year and quarter."""
     keyed = distinct_with_ids(staged.select("saleDate"), ["saleDate"], "dateID")
@@ -70,14 +82,14 @@ def build_sales_facts(matched: DataFrame, dim_date: Keyed, dim_region: Keyed) ->
     """Revenue and units per sale date and rep territory, keyed to both dimensions."""
     facts = sales_fact_rows(matched, dim_date, dim_region)
     # One row per (dateID, regionID) group, so the order is a unique key.
-    keyed = unique_with_ids(facts, ["dateID", "regionID"], "sfID")
+    keyed = with_dense_ids(facts, ["dateID", "regionID"], "sfID")
     return Keyed(keyed.df.to(STAR["sales_facts"].schema), keyed.rows)
 
 
 def rep_fact_rows(matched: DataFrame, dim_date: Keyed, products: Keyed) -> DataFrame:
     """The rep facts with their dimension keys, before ``rfID`` is assigned."""
     groups = matched.groupBy("saleDate", "rID", "product").agg(
-        *_sums(F.count(F.lit(1)).alias("totalTxns"))
+        *_sums(F.sum("txns").alias("totalTxns"))
     )
     groups = attach_id(groups, products, {"product": "productName"}, "pID")
     groups = attach_id(groups, dim_date, {"saleDate": "saleDate"}, "dateID")
@@ -88,7 +100,7 @@ def build_rep_facts(matched: DataFrame, dim_date: Keyed, products: Keyed) -> Key
     """Revenue, units and sale count per sale date, rep and product."""
     facts = rep_fact_rows(matched, dim_date, products)
     # One row per (dateID, rID, pID) group, so the order is a unique key.
-    keyed = unique_with_ids(facts, ["dateID", "rID", "pID"], "rfID")
+    keyed = with_dense_ids(facts, ["dateID", "rID", "pID"], "rfID")
     return Keyed(keyed.df.to(STAR["rep_facts"].schema), keyed.rows)
 
 

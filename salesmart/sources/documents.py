@@ -29,10 +29,14 @@ from salesmart.sources.files import (
     decoded_name,
     first_matching_name,
     matches,
+    require_match,
 )
 from salesmart.sources.rows import cast_txns, roster_to_reps
 
-_COMMENT = r"(?s)<!--.*?-->"
+_CDATA = r"<!\[CDATA\[.*?\]\]>"
+# A comment, or CDATA (group 1), inside which comment marks are plain text.
+_COMMENT_OR_CDATA = rf"(?s)({_CDATA})|<!--.*?-->"
+_BYTE_ORDER_MARK = "^\ufeff"
 
 TXN_ELEMENT_SCHEMA = (
     "_txnID string, _repID string, customer array<string>, country array<string>, "
@@ -50,21 +54,34 @@ _XML_OPTIONS = {"mode": "FAILFAST", "ignoreSurroundingSpaces": "false"}
 
 
 def element_pattern(tag: str) -> str:
-    """Regex for one ``<tag ...>...</tag>`` or ``<tag .../>`` element, at any depth."""
-    return rf"(?s)<{tag}\b[^>]*?(?:/>|>.*?</{tag}>)"
+    """Regex for CDATA, or for one whole ``tag`` element (group 1), in XML without comments.
+
+    Quoted attribute values may hold ``>``, CDATA inside the element may hold tags, and
+    only the exact tag name counts. Every repetition is possessive, so a long element
+    needs neither backtracking nor stack.
+    """
+    attributes = r"""(?:[^>"']|"[^"]*+"|'[^']*+')*+"""
+    content = rf"(?:[^<]|{_CDATA}|<(?!/{tag}\s*>))*+"
+    return rf"(?s){_CDATA}|(<{tag}(?=[\s/>]){attributes}(?:(?<=/)>|(?<!/)>{content}</{tag}\s*>))"
 
 
 def element_count(body: Column | str, tag: str) -> Column:
     """Number of ``tag`` elements at any depth; fails on a malformed document."""
     body = F.col(body) if isinstance(body, str) else body
-    return F.xpath_int(body, F.lit(f"count(//{tag})")).cast("bigint")
+    return F.xpath_int(F.regexp_replace(body, _BYTE_ORDER_MARK, ""), F.lit(f"count(//{tag})")).cast("bigint")
 
 
 def split_elements(body: Column | str, tag: str) -> Column:
-    """Array of the text of every ``tag`` element of the document, in order."""
+    """Array of the text of every ``tag`` element of the document, in order.
+
+    Fails when it finds another number of elements than an XML parser does, as for
+    elements nested in each other, so that none is lost unnoticed.
+    """
     body = F.col(body) if isinstance(body, str) else body
-    uncommented = F.regexp_replace(body, _COMMENT, "")
-    return F.regexp_extract_all(uncommented, F.lit(element_pattern(tag)), 0)
+    uncommented = F.regexp_replace(body, _COMMENT_OR_CDATA, "$1")
+    found = F.filter(F.regexp_extract_all(uncommented, F.lit(element_pattern(tag)), 1), lambda x: x != "")
+    wrong = F.raise_error(F.lit(f"a document has {tag} elements that cannot be told apart"))
+    return F.when(F.size(found) == element_count(body, tag), found).otherwise(wrong)
 
 
 def _text(c: Column) -> Column:
@@ -76,19 +93,13 @@ def _first(arr: Column) -> Column:
     return F.get(arr, 0)
 
 
-def _well_formed(docs: DataFrame, tag: str) -> DataFrame:
-    """The documents, checked: the filter parses each one and fails on bad XML."""
-    return docs.where(element_count("body", tag) >= 0)
-
-
 def txn_elements(docs: DataFrame) -> DataFrame:
     """One row per ``<txn>`` element of each document, as text columns.
 
     Columns are those of ``txn_rows``: file_name, txn_id, rep_id, customer,
     country, sale_date, product, qty, total, currency and landed_at.
     """
-    checked = _well_formed(docs, "txn")
-    elements = checked.select(
+    elements = docs.select(
         "file_name", "landed_at", F.explode(split_elements("body", "txn")).alias("_el")
     )
     parsed = elements.select(
@@ -113,8 +124,7 @@ def txn_elements(docs: DataFrame) -> DataFrame:
 
 def rep_elements(docs: DataFrame) -> DataFrame:
     """One row per ``<rep>`` element, as the text columns of ``roster_rows``."""
-    checked = _well_formed(docs, "rep")
-    elements = checked.select("file_name", F.explode(split_elements("body", "rep")).alias("_el"))
+    elements = docs.select("file_name", F.explode(split_elements("body", "rep")).alias("_el"))
     parsed = elements.select(
         "file_name", F.from_xml("_el", REP_ELEMENT_SCHEMA, _XML_OPTIONS).alias("r")
     )
@@ -165,8 +175,9 @@ def scan_txns(docs: DataFrame) -> DataFrame:
     """Staged sales of every matching transaction document, one per ``<txn>``.
 
     The casts are those of the main feed's staging; ``sourceFile`` is the file's
-    base name.
+    base name. Fails when no name matches.
     """
+    require_match(docs, "file_name", TXNS_FILE_PATTERN)
     return cast_txns(txn_elements(txn_documents(docs)))
 
 

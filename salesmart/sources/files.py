@@ -37,6 +37,11 @@ def first_matching_name(names: DataFrame, column: str, pattern: str) -> str:
     return row[0]
 
 
+#: For streams of files: take late files however old they are. Every file name taken is
+#: remembered in the stream's checkpoint, about a hundred bytes each.
+ANY_AGE = "36500d"
+
+
 def require_match(names: DataFrame, column: str, pattern: str) -> None:
     """Fail unless at least one name matches ``pattern``."""
     if names.where(matches(column, pattern)).limit(1).count() == 0:

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.schema import STAGED_TXNS
 from salesmart.sources.documents import txn_elements
-from salesmart.sources.files import TXNS_FILE_GLOB, TXNS_FILE_PATTERN, decoded_name, matches
+from salesmart.sources.files import ANY_AGE, TXNS_FILE_GLOB, TXNS_FILE_PATTERN, decoded_name, matches
 from salesmart.sources.rows import cast_txns
 
 
@@ -29,6 +29,7 @@ def arriving_txn_documents(spark: SparkSession, inbox: str, files_per_batch: int
         .option("pathGlobFilter", TXNS_FILE_GLOB)
         .option("maxFilesPerTrigger", str(files_per_batch))
         .option("latestFirst", "false")
+        .option("maxFileAge", ANY_AGE)
         .load(inbox)
     )
     named = docs.select(

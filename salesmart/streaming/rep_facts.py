@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from salesmart.operators.lookups import BROADCAST_ROW_LIMIT
 from salesmart.schema import MONEY_SUM
 from salesmart.session import checkpoint_dir
-from salesmart.sources.files import TXNS_FILE_PATTERN, matches
+from salesmart.sources.files import ANY_AGE, TXNS_FILE_PATTERN, matches
 from salesmart.sources.rows import cast_txns
 
 KEYS = ["saleDate", "rID", "productName"]
@@ -103,8 +103,10 @@ def add_increments(increments: DataFrame, table: str, batch_id: int) -> None:
     checkpoint_dir(spark)
     changed = increments.withColumn(MONTH, _month()).persist()
     stored = spark.read.schema(STORED).parquet(table)
-    months = changed.select(MONTH).distinct()
-    touched = stored.join(months, _same_month(stored, months), "left_semi")
+    # A few values, one per calendar month: they pick the partitions that are read.
+    months = [row[0] for row in changed.select(MONTH).distinct().collect()]
+    in_months = F.col(MONTH).isin([m for m in months if m is not None])
+    touched = stored.where(in_months | F.col(MONTH).isNull() if None in months else in_months)
     done = touched.where(F.col(APPLIED) >= batch_id).select(MONTH).distinct()
     fresh = changed.join(done, _same_month(changed, done), "left_anti")
     # Grouping puts null keys together, as the null-safe key of a group asks.
@@ -131,6 +133,18 @@ def add_increments(increments: DataFrame, table: str, batch_id: int) -> None:
     changed.unpersist()
 
 
+def check_checkpoint(spark: SparkSession, table: str, checkpoint: str) -> None:
+    """Fail when a table that holds facts meets a checkpoint that has not seen them.
+
+    Batch numbers start again with a new checkpoint, so the table's months would take
+    its first batches for replays and skip them.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{checkpoint.rstrip('/')}/offsets")
+    known = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+    if not known and not spark.read.schema(STORED).parquet(table).isEmpty():
+        raise ValueError(f"{table} was filled under another checkpoint than {checkpoint}; use that one or a new table")
+
+
 def _apply_batch(staged: DataFrame, batch_id: int, reps: DataFrame, broadcast_reps: bool, table: str) -> None:
     add_increments(group_totals(staged, reps, broadcast_reps), table, batch_id)
 
@@ -149,14 +163,17 @@ def start_rep_facts(
     ``landing`` is a folder of Parquet files of element rows; they are consumed
     oldest first, ``files_per_batch`` at a time. ``reps`` is the fixed staged reps
     table; it is broadcast only when it has at most ``BROADCAST_ROW_LIMIT`` rows,
-    counted once here. ``checkpoint`` must be on storage shared by the cluster.
+    counted once here. ``checkpoint`` must be on storage shared by the cluster and stay
+    with its table: a filled table with a new checkpoint is refused.
     """
     ensure_table(spark, table)
+    check_checkpoint(spark, table, checkpoint)
     broadcast_reps = reps.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
     rows = (
         spark.readStream.schema(TXN_ROWS)
         .option("maxFilesPerTrigger", str(files_per_batch))
         .option("latestFirst", "false")
+        .option("maxFileAge", ANY_AGE)
         .parquet(landing)
     )
     staged = cast_txns(rows.where(matches("file_name", TXNS_FILE_PATTERN)))

@@ -11,6 +11,7 @@ from decimal import Decimal
 import pytest
 
 from salesmart.sources import documents
+from salesmart.sources.files import NoInputFiles
 
 TXNS = """<?xml version="1.0" encoding="UTF-8"?>
 <txns>
@@ -100,3 +101,37 @@ def test_folder_read_opens_only_matching_files_with_plain_names(spark, tmp_path)
     docs = documents.read_xml_folder(spark, str(tmp_path), "*pharmaSalesTxn*.xml")
     assert [r.file_name for r in docs.collect()] == ["pharmaSalesTxn-2022 a+b.xml"]
     assert documents.scan_txns(docs).count() == 4
+
+
+def _txn(customer, close="</txn>", attributes=""):
+    """One made-up sale."""
+    sale = "<country>USA</country><sale><date>1/2/2022</date><product>P</product><qty>1</qty><total currency='USD'>2</total></sale>"
+    return f'<txn txnID="1" repID="5"{attributes}><customer>{customer}</customer>{sale}{close}'
+
+
+@pytest.mark.parametrize(
+    "body, customers",
+    [
+        (_txn("A", "</txn >") + _txn("B"), ["A", "B"]),
+        ('<txn note="a>b"/>' + _txn("B"), [None, "B"]),
+        (_txn("A", attributes=" note='x > y/'") + _txn("B"), ["A", "B"]),
+        (_txn("<![CDATA[A <!-- x --> B]]>"), ["A <!-- x --> B"]),
+        (_txn("<![CDATA[</txn>]]>") + _txn("B"), ["</txn>", "B"]),
+        ("<txn-batch>" + _txn("A") + "</txn-batch>", ["A"]),
+        ("<!-- " + _txn("gone") + " -->" + _txn("A"), ["A"]),
+    ],
+)
+def test_every_element_is_found_whatever_its_spelling(spark, body, customers):
+    docs = _docs(spark, [("pharmaSalesTxn-x.xml", f"\ufeff<txns>{body}</txns>")])
+    assert [row["customer"] for row in documents.scan_txns(docs).collect()] == customers
+
+
+def test_elements_that_cannot_be_told_apart_fail(spark):
+    docs = _docs(spark, [("pharmaSalesTxn-x.xml", f"<txns>{_txn('A', _txn('inner') + '</txn>')}</txns>")])
+    with pytest.raises(Exception, match="cannot be told apart"):
+        documents.scan_txns(docs).collect()
+
+
+def test_no_transaction_file_fails(spark):
+    with pytest.raises(NoInputFiles):
+        documents.scan_txns(_docs(spark, [("stockLevels-1.xml", "<stock/>")]))

@@ -9,6 +9,7 @@ from collections import Counter
 from decimal import Decimal
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from salesmart.sources import documents
@@ -140,3 +141,24 @@ def test_replay_after_a_partial_rewrite_completes_the_other_months(spark, folder
     rep_facts.add_increments(batch.where(F.col("saleDate") == jan), table, 1)
     rep_facts.add_increments(batch, table, 1)
     assert _facts(spark, table) == Counter([(jan, 1, "P", Decimal("6.00"), 6, 2), (feb, 1, "P", Decimal("8.00"), 8, 2)])
+
+
+def test_files_older_than_the_newest_still_arrive(spark, folder):
+    inbox, table, ck = (os.path.join(folder, x) for x in ("inbox", "table", "ck"))
+    os.makedirs(inbox)
+    newest = datetime.datetime(2023, 6, 1)
+    _land(inbox, "pharmaSalesTxn-new.xml", _doc(1), newest)
+    ingest.start_txn_ingest(spark, inbox, table, ck).awaitTermination()
+    _land(inbox, "pharmaSalesTxn-old.xml", _doc(2), newest - datetime.timedelta(days=30))
+    ingest.start_txn_ingest(spark, inbox, table, ck).awaitTermination()
+    assert ingest.read_ingested(spark, table).count() == 3
+
+
+def test_a_filled_table_refuses_a_new_checkpoint(spark, folder):
+    table = os.path.join(folder, "facts")
+    rep_facts.ensure_table(spark, table)
+    rep_facts.check_checkpoint(spark, table, os.path.join(folder, "new"))
+    row = (datetime.date(2022, 1, 2), 5, "P", Decimal("2.00"), 1, 1)
+    rep_facts.add_increments(spark.createDataFrame([row], rep_facts.REP_FACTS_STREAM), table, 0)
+    with pytest.raises(ValueError, match="another checkpoint"):
+        rep_facts.check_checkpoint(spark, table, os.path.join(folder, "new"))
