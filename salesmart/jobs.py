@@ -169,6 +169,29 @@ def load_star(spark: SparkSession, folder: str) -> DataFrame:
     return loads.load_star(spark, root)
 
 
+def star_reports(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """Load the star, then answer the three yearly reports from its stored tables.
+
+    ``report`` says which report a row belongs to: 'reps', 'regions' or 'quarters'.
+    """
+    load_star(spark, folder)
+    by_rep, by_region = loads.star_measures(spark, warehouse_for(spark, folder))
+    reports_of = {
+        "reps": analytics.top_reps_per_year(by_rep, k),
+        "regions": analytics.sales_by_year_region(by_region),
+        "quarters": analytics.sales_by_year_quarter(by_region),
+    }
+    first, *others = (df.select(F.lit(name).alias("report"), "*") for name, df in reports_of.items())
+    for other in others:
+        first = first.unionByName(other, allowMissingColumns=True)
+    columns = {
+        "report": "string", "year": "int", "quarter": "int", "territory": "string", "rID": "int", "firstName": "string",
+        "surName": "string", "totalSales": "decimal(28,2)", "totalUnits": "bigint", "totalTxns": "bigint",
+    }
+    missing = {name: F.lit(None) for name in columns if name not in first.columns}
+    return first.withColumns(missing).select(*(F.col(name).cast(kind).alias(name) for name, kind in columns.items()))
+
+
 def refresh_table(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the stored reps table with the current roster; returns it as stored."""
     path = store.table_location(warehouse_for(spark, folder), "normalized", "reps")

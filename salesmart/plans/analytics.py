@@ -272,7 +272,7 @@ def rep_fact_measures(
     not part of the rep facts and is null here.
     """
     names = dim_rep.groupBy("rID").agg(F.min(F.struct("firstName", "surName")).alias("_n"))
-    names = F.broadcast(names.select("rID", "_n.firstName", "_n.surName"))
+    names = names.select("rID", "_n.firstName", "_n.surName")
     facts = rep_facts.join(dim_date, "dateID").join(names, "rID").join(dim_product, "pID")
     return facts.select(
         "year",

@@ -30,3 +30,18 @@ def test_deleted_reps_leave_both_tables(spark, data_dir):
     assert reps.count() == every.filter("rID % 10 != 0 or rID is null").count() < every.count()
     assert sales.filter("repID % 10 = 0").isEmpty()
     assert sales.count() == jobs.stage_txns(spark, tables).count()
+
+
+def test_star_reports_answer_from_the_stored_star(spark, data_dir):
+    tables = os.path.join(data_dir, "sf0.001")
+    found = jobs.star_reports(spark, tables)
+    read = {name.split("/")[-2] for name in found.inputFiles()}
+    assert "txn_rows.parquet" not in read and {"rep_facts", "sales_facts"} <= read
+    for report, direct in (
+        ("reps", jobs.top_reps_per_year(spark, tables)),
+        ("regions", jobs.sales_by_year_region(spark, tables)),
+        ("quarters", jobs.sales_by_year_quarter(spark, tables)),
+    ):
+        common = [name for name in found.columns if name in direct.columns]
+        got = found.filter(F.col("report") == report).select(*common).collect()
+        assert sorted(map(str, got)) == sorted(map(str, direct.select(*common).collect()))
