@@ -97,17 +97,23 @@ def _shares(counts: Column) -> dict[str, Column]:
 
 
 def _cutoffs(measured: DataFrame, min_texts: int, spread: float) -> DataFrame:
-    """``(lang, source, cutoffs)``: the largest usual value of each measure in each group."""
+    """``(lang, source, cutoffs)``: the largest usual value of each measure in each group.
+
+    Null measures are not counted; a language that has no others gets null cutoffs.
+    """
     by_group = measured.groupBy("lang", "source").agg(
-        F.count(F.lit(1)).alias("texts"), *(F.kll_sketch_agg_double(F.col(m)).alias(m) for m in MEASURES)
+        F.count(next(iter(MEASURES))).alias("texts"), *(F.kll_sketch_agg_double(F.col(m)).alias(m) for m in MEASURES)
     )
     # A few sketches per source, used twice: kept, so that the texts are measured once for them.
     by_group = by_group.checkpoint()
-    by_lang = by_group.groupBy("lang").agg(*(F.kll_merge_agg_double(F.col(m)).alias(f"lang_{m}") for m in MEASURES))
+    by_lang = by_group.groupBy("lang").agg(
+        F.sum("texts").alias("lang_texts"), *(F.kll_merge_agg_double(F.col(m)).alias(f"lang_{m}") for m in MEASURES)
+    )
     by_lang = by_lang.withColumnRenamed("lang", "whole_lang")
 
     def cutoff(name: str) -> Column:
-        sketch = F.when(F.col("texts") >= min_texts, F.col(name)).otherwise(F.col(f"lang_{name}"))
+        # Quantiles of an empty sketch are an error, those of a null are null.
+        sketch = F.when(F.col("texts") >= max(min_texts, 1), F.col(name)).when(F.col("lang_texts") > 0, F.col(f"lang_{name}"))
         low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
         return (high + F.greatest(spread * (high - low), F.lit(MEASURES[name]))).alias(name)
 
@@ -132,7 +138,7 @@ def judge_quality(
     the words inside repeated windows. ``kept``: the base rules hold and no measure exceeds
     its group's upper quartile by more than ``spread`` times the distance between the
     quartiles (and by a least distance, so that a group of equal texts rejects none).
-    Sources with under ``min_texts`` texts use their language's quartiles.
+    Sources with under ``min_texts`` texts that pass the base rules use their language's quartiles.
 
     Null languages and sources are groups of their own; null and empty texts fail the base
     rules. Texts failing the base rules do not count towards the quartiles. Rows, order of
