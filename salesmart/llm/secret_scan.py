@@ -3,12 +3,15 @@
 Some secrets have a known shape. The rest are told from ordinary identifiers by two
 character Markov models, one of random strings and one of ordinary identifiers: a long run
 of characters is a secret if the first model explains it much better than the second. Both
-models are counts of neighbouring characters, learned from labelled samples by one grouped
-aggregation whose result is bounded by the alphabet.
+models are shares of neighbouring characters, learned from labelled samples by one grouped
+aggregation whose result is bounded by the alphabet. Half of each share is known beforehand,
+from a list of typical names and from even chances: so a path is no secret in a corpus that has
+no other, and a larger corpus of the same kind gives the same verdicts.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable
 from math import log
 
@@ -23,7 +26,11 @@ ASSIGN = (
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
-LONG_WORD = r"(?<![A-Za-z0-9+/_=-])[A-Za-z_]{14,}(?![A-Za-z0-9+/_=-])"
+_PART = r"(?:[A-Za-z]{2,}+[0-9]{0,4}+|[0-9]{1,4}+)"
+#: Words, paths and hyphenated names whose parts are words or short numbers.
+LONG_NAME = (
+    r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z0-9+/_=-]{14})[+/_=-]*+" + _PART + r"(?:[+/_=-]++" + _PART + r")*+[+/_=-]*+(?![A-Za-z0-9+/_=-])"
+)
 KINDS = ("assign", "access", "hex", "random")
 #: Shortest assigned value that counts.
 VALUE_CHARS = 6
@@ -33,13 +40,55 @@ LEAST_RATIO, LEAST_MEAN_RATIO = 12.0, 0.5
 ALPHABET = "abcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 SPANS = "array<struct<start:int,kind:int,end:int>>"
 
+#: Ordinary names of many kinds: paths, web addresses, identifiers, dates, ruled lines.
+TYPICAL_NAMES = """
+docs/reference/configuration/options src/main/java/org/example/service/UserAccountController
+usr/local/share/applications/default home/user/projects/website/public/images/header-background
+lib/python3/site-packages/requests/adapters var/log/nginx/access-2024-03-18 etc/systemd/system/network-online
+blog/2019/07/24/how-to-build-a-simple-web-server news/2021/11/05/markets-close-higher-after-quiet-week
+en-us/products/category/kitchen-and-dining/page/12 api/v2/customers/1024/orders/latest/items
+assets/fonts/open-sans-v15-latin-regular wp-content/uploads/2016/09/family-photo-1024x768
+tests/unit/test_parser_with_empty_input build/release/x86_64-linux-gnu/bin examples/chapter-03/exercise-07
+research/development/quality/marketing/finance his/her/their/your/own and/or/not/but/either/both
+state-of-the-art-machine-learning-methods up-to-date-list-of-frequently-asked-questions
+step-by-step-guide-for-beginners-part-2 once-in-a-lifetime-opportunity well-known-text-representation
+max_number_of_retries_per_request get_current_user_profile_by_id number_of_items_in_stock_2020
+DEFAULT_CONNECTION_TIMEOUT_SECONDS is_valid_email_address_or_phone_number utf8_general_ci_collation
+getElementsByTagNameAndClass AbstractApplicationContextFactoryBean convertBase64StringToByteArray
+invoice-2023-000145-final-version meeting-notes-2022-06-30-draft-3 backup_2018-12-31_23-59-00
+2020-01-01/2020-12-31 1998-2004-2010-2016 report_q3_2017_revised_v4 ISO-8859-1-encoded-text
+key=value-pairs width=device-width name=example+page=10+sort=date a+b=c x=y+z+10
+-------------------- ==================== ____________________ 00000000000000000000
+""".split()
+#: Part of each chance that is known before any sample is seen.
+KNOWN_SHARE = 0.5
+#: Pairs of characters that the frequency of single ones counts for, after each character.
+SINGLE_WEIGHT = 8
+
+
+def _known_chances() -> dict[tuple[bool, str], float]:
+    """Chance of each pair's second character after its first, in random strings and in typical names."""
+    names = [name.lower() for name in TYPICAL_NAMES]
+    pairs = Counter(name[i : i + 2] for name in names for i in range(len(name) - 1))
+    single = Counter("".join(names))
+    # Upper and lower case are one character here, so letters come up twice as often.
+    even = {x: 2 if x.isalpha() else 1 for x in ALPHABET}
+    chances = {}
+    for a in ALPHABET:
+        row = sum(pairs[a + b] for b in ALPHABET)
+        for b in ALPHABET:
+            alone = (single[b] + 1) / (single.total() + len(ALPHABET))
+            chances[False, a + b] = (pairs[a + b] + SINGLE_WEIGHT * alone) / (row + SINGLE_WEIGHT)
+            chances[True, a + b] = even[b] / sum(even.values())
+    return chances
+
 
 def character_pairs(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio of each pair of characters, from ``samples(sample, random)``.
 
-    Upper and lower case count alike. Every pair is taken as seen half a time in both
-    models, so characters that no sample has decide nothing. Null samples and labels and
-    samples of one character are left out.
+    Upper and lower case count alike. The chances found in the samples are averaged with the
+    known ones, whatever the number of samples; characters that no sample has keep the known
+    ones. Null samples and labels and samples of one character are left out.
     """
     text = F.lower("sample")
     pair = F.explode(F.transform(F.sequence(F.lit(1), F.length(text) - 1), lambda i: F.substring(text, i, F.lit(2))))
@@ -47,22 +96,26 @@ def character_pairs(samples: DataFrame) -> list[float]:
         samples.filter("random is not null and length(sample) > 1").select("random", pair.alias("pair")).groupBy("random", "pair").count()
     )
     # At most two rows per pair of characters of the alphabet.
-    known = counts.filter(F.col("pair").rlike(f"^[{ALPHABET[:-1]}-]{{2}}$")).collect()
-    seen = {(row["random"], row["pair"]): row["count"] for row in known}
+    counted = counts.filter(F.col("pair").rlike(f"^[{ALPHABET[:-1]}-]{{2}}$")).collect()
+    seen = {(row["random"], row["pair"]): row["count"] for row in counted}
+
+    rows = {(random, a): sum(seen.get((random, a + b), 0) for b in ALPHABET) for random in (True, False) for a in ALPHABET}
+    before = _known_chances()
 
     def chance(random: bool, first: str, second: str) -> float:
-        row = sum(seen.get((random, first + x), 0) for x in ALPHABET)
-        return log((seen.get((random, first + second), 0) + 0.5) / (row + 0.5 * len(ALPHABET)))
+        known, row = before[random, first + second], rows[random, first]
+        found = seen.get((random, first + second), 0) / row if row else known
+        return log(KNOWN_SHARE * known + (1 - KNOWN_SHARE) * found)
 
     return [chance(True, a, b) - chance(False, a, b) for a in ALPHABET for b in ALPHABET]
 
 
 def corpus_samples(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Labelled samples for a corpus: its long words as ordinary, digests of its ids as random strings."""
+    """Labelled samples for a corpus: its long names as ordinary, digests of its ids as random strings."""
     digest = F.sha2(F.coalesce(F.col(id_col).cast("string"), F.lit("")), 256)
-    words = docs.select(F.explode(F.regexp_extract_all(text_col, F.lit(LONG_WORD), F.lit(0))).alias("sample"), F.lit(False).alias("random"))
+    names = docs.select(F.explode(F.regexp_extract_all(text_col, F.lit(LONG_NAME), F.lit(0))).alias("sample"), F.lit(False).alias("random"))
     strings = docs.select(F.explode(F.array(digest, F.base64(F.unhex(digest)))).alias("sample"), F.lit(True).alias("random"))
-    return words.unionByName(strings)
+    return names.unionByName(strings)
 
 
 def _matches(text: Column, pattern: str, kind: int, holds: Column | None, keep: Callable[[Column], Column]) -> Column:
