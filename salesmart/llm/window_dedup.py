@@ -45,8 +45,14 @@ class Anchored:
         self.high = np.minimum(self.anchors + window, self.words.firsts[self.rows + 1])
 
     def around(self) -> np.ndarray:
-        """Fingerprints of all windows around each anchor together."""
-        return self.hasher(self.low, self.high)
+        """Fingerprints of all windows around each anchor together.
+
+        Several anchors of a short text can have all of it around them. Their place in it tells
+        them apart, so that one text never counts as a copy of itself.
+        """
+        firsts = self.words.firsts
+        whole = (self.low == firsts[self.rows]) & (self.high == firsts[self.rows + 1])
+        return self.hasher(self.low, self.high) + np.where(whole, self.anchors - self.low, 0).astype(np.uint64)
 
     def covered(self, chosen: np.ndarray) -> np.ndarray:
         """Which words lie around a chosen anchor."""
