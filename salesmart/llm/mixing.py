@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from salesmart.llm.columns import bind
 from salesmart.llm.fingerprints import mix
 
-SPACE = r"[\x20\x09-\x0D]+"
+#: A word with the white space after it, and before it where a text begins.
+SPACED_WORD = r"(?:^[\x20\x09-\x0D]+)?[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"
 WEIGHTS = (1, 2, 3)
 #: Texts of a source that are laid end to end by one task.
 STRETCH_TEXTS = 20_000
@@ -116,11 +117,11 @@ def _pieces(docs: DataFrame, targets: DataFrame, block_words: int, with_text: bo
         count = F.least((block + 1) * size - begin, F.col("size")) - first
         fields = [block.alias("block"), first.alias("first"), count.alias("words")]
         if words is not None:
-            fields.append(F.array_join(F.slice(words, (first + 1).cast("int"), count.cast("int")), " ").alias("text"))
+            fields.append(F.array_join(F.slice(words, (first + 1).cast("int"), count.cast("int")), "").alias("text"))
         return F.struct(*fields)
 
     # Texts are cut here, so that each piece travels with its own words only.
-    words = F.filter(F.split("text", SPACE), lambda word: word != "")
+    words = F.regexp_extract_all("text", F.lit(SPACED_WORD), F.lit(0))
     pieces = bind(words, lambda w: F.transform(blocks, lambda b: piece(b, w))) if with_text else F.transform(blocks, lambda b: piece(b, None))
     return laid.select("doc", "source", "number", F.explode(pieces).alias("piece")).select("doc", "source", "number", "piece.*")
 
@@ -183,8 +184,10 @@ def mix_sources(
 
     See ``source_targets`` for the targets. Returns the mix as pieces of text, one row per
     text in each drawn block: ``shard``, ``block`` and ``source`` say where it stands,
-    ``first`` and ``words`` which words of ``id_col`` it holds, and ``text`` is these words
-    joined by one space (left out unless ``with_text``). No block, so no text, is used more than ``max_repeats`` times.
+    ``first`` and ``words`` which words of ``id_col`` it holds, and ``text`` is this part of
+    the text as it was, with the white space up to the next word (left out unless
+    ``with_text``): the pieces of a text, put together in order, give all of it. No block, so
+    no text, is used more than ``max_repeats`` times.
 
     Words are runs without white space. Null and empty texts have none and never appear. A
     null source is a source like others. Repeated rows are texts of their own. Other columns
