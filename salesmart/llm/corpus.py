@@ -6,11 +6,14 @@ function applies one operator to the whole table and reports per document.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm import license_scan, mixing, near_duplicates, phrase_dedup, quality_model, quality_rules, window_dedup
 from salesmart.llm.leak_scan import leak_report
+from salesmart.llm.packing import pack_documents
 from salesmart.llm.secret_scan import corpus_samples, secret_report
 from salesmart.llm.workers import prepare
 from salesmart.sources.tables import read_table
@@ -88,3 +91,16 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85% of their three-word shingles."""
     return near_duplicates.near_duplicates(_documents(spark, folder), shingle_words=3, percent=85)
+
+
+def packed_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each document's tokens lie in training sequences of 2,048 tokens.
+
+    ``tokenizer_dir`` holds the vocabulary; the default is the folder that the environment
+    variable TOKENIZER_DIR names.
+    """
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        packed = pack_documents(_documents(spark, folder), file.read())
+    return packed.select(
+        "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
