@@ -123,3 +123,67 @@ def components(rows, size, percent):
                 a, b = sorted((find(doc), find(other)))
                 head[b] = a
     return {doc: (len(own), find(doc)) for doc, own in sets.items()}
+
+
+def trie(conversations):
+    """Every distinct beginning of ``(id, [(role, text), ...])``, with the figures of its node."""
+    members, below, leaves, saved = defaultdict(list), defaultdict(list), {}, {}
+    for conv, turns in conversations:
+        for depth in range(len(turns) + 1):
+            members[tuple(turns[:depth])].append((conv, len(turns)))
+    for turns in members:
+        if turns:
+            below[turns[:-1]].append(turns)
+    for turns in sorted(members, key=len, reverse=True):
+        words = len(SPACED.findall(turns[-1][1])) if turns else 0
+        saved[turns] = (len(members[turns]) - 1) * words + sum(saved[x] for x in below[turns])
+        leaves[turns] = sum(leaves[x] for x in below[turns]) or 1
+    least = {turns: min(conv for conv, _ in own) for turns, own in members.items()}
+    return Counter(
+        (
+            least[turns],
+            len(turns),
+            least[turns[:-1]] if turns else None,
+            len(own),
+            len(below[turns]),
+            leaves[turns],
+            saved[turns],
+            hexed(",".join(str(conv) for conv, size in sorted(own) if size == len(turns))),
+        )
+        for turns, own in members.items()
+    )
+
+
+def merkle_proofs(rows, received, fan=16):
+    """For each ``(id, source, ...)`` row: leaf, root of its source, root, hash of the proof, root of the received row."""
+
+    def leaf(row):
+        return hexed("".join("-" if x is None else f"{len(str(x).encode())}:{x}" for x in row))
+
+    def levels(hashes):
+        found = [hashes]
+        while len(found[-1]) > 1:
+            found.append([hexed("".join(found[-1][i : i + fan])) for i in range(0, len(found[-1]), fan)])
+        return found
+
+    def beside(tree, at):
+        for level in tree[:-1]:
+            first = at // fan * fan
+            yield level[first:at], level[at + 1 : first + fan]
+            at //= fan
+
+    sources = defaultdict(list)
+    for row, copy in sorted(zip(rows, received, strict=True), key=lambda x: (x[0][0] is not None, x[0][0] or 0, leaf(x[0]))):
+        sources[row[1]].append((row, copy))
+    order = sorted(sources, key=lambda x: (x is not None, (x or "").encode()))
+    trees = [levels([leaf(row) for row, _ in sources[x]]) for x in order]
+    top = levels([tree[-1][0] for tree in trees])
+    found = []
+    for place, (source, tree) in enumerate(zip(order, trees, strict=True)):
+        for at, (row, copy) in enumerate(sources[source]):
+            way, folded = [*beside(tree, at), *beside(top, place)], leaf(copy)
+            for before, after in way:
+                folded = hexed("".join([*before, folded, *after]))
+            proof = hexed("".join(x for before, after in way for x in before + after))
+            found.append((row[0], tree[0][at], tree[-1][0], top[-1][0], proof, folded, folded == top[-1][0]))
+    return Counter(found)
