@@ -15,7 +15,7 @@ import hashlib
 import os
 
 from salesmart.operators import inspect, quality
-from salesmart.plans import analytics, loads, normalize, reconcile, reports, star, star_sql
+from salesmart.plans import analytics, customers, forecast, loads, normalize, quarantine, reconcile, reports, star, star_sql
 from salesmart.schema import NORMALIZED
 from salesmart.sources import documents, files, rows, store, tables
 
@@ -192,6 +192,11 @@ def star_reports(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     return first.withColumns(missing).select(*(F.col(name).cast(kind).alias(name) for name, kind in columns.items()))
 
 
+def quarantine_txns(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the good sales, set the bad rows aside with their bad fields; returns those."""
+    return quarantine.load_with_quarantine(tables.txn_rows(spark, folder), _reps(spark, folder), warehouse_for(spark, folder))
+
+
 def refresh_table(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the stored reps table with the current roster; returns it as stored."""
     path = store.table_location(warehouse_for(spark, folder), "normalized", "reps")
@@ -262,6 +267,22 @@ def peak_quarters(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.peak_quarters(analytics.sales_by_year_quarter(_measures(spark, folder)))
 
 
+def forecast_product_units(spark: SparkSession, folder: str, year: int = 2024) -> DataFrame:
+    return forecast.forecast_units(_staged(spark, folder), year)
+
+
+def commission_statement(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.commission_statement(_staged(spark, folder), _reps(spark, folder))
+
+
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_retention(_staged(spark, folder))
+
+
+def shared_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.shared_customers(_staged(spark, folder), scan_txns_xml(spark, folder))
+
+
 # Report datasets
 
 
@@ -314,6 +335,10 @@ def delete_set_null(spark: SparkSession, folder: str, divisor: int = 10) -> Data
     return store.read_stored(spark, NORMALIZED["sales"], locations["sales"])
 
 
+def audit_source_files(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.audit_source_files(_staged(spark, folder))
+
+
 def reconcile_layers(spark: SparkSession, folder: str) -> DataFrame:
     return reconcile.reconcile_layers(_staged(spark, folder), _reps(spark, folder))
 

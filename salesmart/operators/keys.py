@@ -22,6 +22,7 @@ _POS = "_salesmart_pos"
 _PART = "_salesmart_part"
 _POSITION_BITS = 33
 
+
 @dataclass(frozen=True)
 class Keyed:
     """A table with its generated key, its exact row count and, when measured, the
@@ -68,6 +69,13 @@ def with_dense_ids(
     return Keyed(numbered.select(*out_cols), sum(sizes.values()), sum(row[2] for row in counted))
 
 
+def measured(df: DataFrame, columns: list[str]) -> Keyed:
+    """A table that already has its ids, with its row count and the size of its values."""
+    width = sum(F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in columns)
+    rows, value_bytes = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(width), F.lit(0))).first()
+    return Keyed(df, rows, value_bytes)
+
+
 def distinct_with_ids(df: DataFrame, columns: list[str], id_col: str) -> Keyed:
     """Distinct rows of ``columns`` numbered 1..n in their ascending order."""
     return with_dense_ids(df.select(*columns).distinct(), columns, id_col)

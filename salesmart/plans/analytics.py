@@ -309,3 +309,20 @@ def region_fact_measures(sales_facts: DataFrame, dim_date: DataFrame, dim_region
         F.col("totalUnits").alias("units"),
         F.lit(None).cast("bigint").alias("txns"),
     )
+
+
+def commission_statement(staged: DataFrame, reps: DataFrame) -> DataFrame:
+    """Revenue and commission per rep, calendar quarter and currency.
+
+    The commission is revenue times the rep's rate as recorded; it is null without a readable
+    rate. Sales are summed before they meet the roster, where each row of a rep that is listed
+    twice counts them once more at its own rate. Currencies are never added together.
+    """
+    quarterly = staged.groupBy("repID", F.year("saleDate").alias("year"), F.quarter("saleDate").alias("quarter"), "currency").agg(
+        F.sum("total").alias("total")
+    )
+    earned = quarterly.join(reps.select("rID", "commission"), F.col("repID") == F.col("rID"))
+    return earned.groupBy("rID", "year", "quarter", "currency").agg(
+        F.sum("total").cast(MONEY_SUM).alias("totalSales"),
+        F.sum(F.col("total").cast("double") * F.col("commission")).alias("commission"),
+    )

@@ -55,11 +55,21 @@ class TableSpec:
     unique: tuple[str, ...] = ()
     foreign_keys: dict[str, str] = field(default_factory=dict)
     generated_key: bool = False
+    #: A text column that names the folder of a row; it is stored, but is no column of the table.
+    folder: str | None = None
 
     @property
     def columns(self) -> list[str]:
         return [f.name for f in self.schema.fields]
 
+    @property
+    def stored_schema(self) -> T.StructType:
+        folder = [T.StructField(self.folder, T.StringType())] if self.folder else []
+        return T.StructType([*self.schema.fields, *folder])
+
+
+#: Month of the sale date, such as 2024-11: fact tables have a folder for each.
+SALE_MONTH = "saleMonth"
 
 NORMALIZED = {
     "reps": TableSpec("reps", REPS, primary_key=("rID",)),
@@ -140,6 +150,7 @@ STAR = {
         primary_key=("sfID",),
         foreign_keys={"dateID": "dimDate.dateID", "regionID": "dimRegion.regionID"},
         generated_key=True,
+        folder=SALE_MONTH,
     ),
     "rep_facts": TableSpec(
         "rep_facts",
@@ -154,6 +165,7 @@ STAR = {
             "pID": "dimProduct.pID",
         },
         generated_key=True,
+        folder=SALE_MONTH,
     ),
 }
 

@@ -35,7 +35,7 @@ def test_deleted_reps_leave_both_tables(spark, data_dir):
 def test_star_reports_answer_from_the_stored_star(spark, data_dir):
     tables = os.path.join(data_dir, "sf0.001")
     found = jobs.star_reports(spark, tables)
-    read = {name.split("/")[-2] for name in found.inputFiles()}
+    read = {part for name in found.inputFiles() for part in name.split("/")}
     assert "txn_rows.parquet" not in read and {"rep_facts", "sales_facts"} <= read
     for report, direct in (
         ("reps", jobs.top_reps_per_year(spark, tables)),
