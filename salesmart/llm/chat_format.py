@@ -166,7 +166,7 @@ def masked_text(formatted: Column, loss_spans: Column) -> Column:
 def conversation_digests(turns: DataFrame, tokenizer_json: str) -> DataFrame:
     """Format every conversation and describe what can be read back from the result.
 
-    ``turns_sha256`` covers role and text of every turn, each followed by a new line;
+    ``n_turns`` counts the turns, ``turns_sha256`` covers role and text of every turn, each followed by a new line;
     ``loss_chars`` and ``loss_sha256`` the text under the loss mask.
     """
     formatted = format_conversations(turns, tokenizer_json)
@@ -174,7 +174,7 @@ def conversation_digests(turns: DataFrame, tokenizer_json: str) -> DataFrame:
     learned = masked_text(F.col("formatted"), F.col("loss_spans"))
     return formatted.select(
         "conv_id",
-        "n_turns",
+        F.size(said).cast("long").alias("n_turns"),
         F.sha2(F.array_join(said, ""), 256).alias("turns_sha256"),
         F.length(learned).cast("long").alias("loss_chars"),
         F.sha2(learned, 256).alias("loss_sha256"),

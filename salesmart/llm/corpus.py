@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm import license_scan, mixing, near_duplicates, phrase_dedup, quality_model, quality_rules, window_dedup
-from salesmart.llm.leak_scan import leak_report
+from salesmart.llm.leak_scan import with_leak_report
 from salesmart.llm.packing import pack_documents
 from salesmart.llm.secret_scan import corpus_samples, secret_report
 from salesmart.llm.workers import prepare
@@ -54,12 +54,10 @@ def repeated_word_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items that occur in each document, and how many of its words they cover."""
-    docs = _documents(spark, folder)
-    report = leak_report(read_table(spark, folder, "benchmark"), F.col("text"))
+    docs = with_leak_report(_documents(spark, folder).select("doc_id", "text"), read_table(spark, folder, "benchmark"))
     covered = F.aggregate("report.spans", F.lit(0).cast("long"), lambda n, x: n + x["last"] - x["first"] + 1)
     return (
-        docs.select("doc_id", report.alias("report"))
-        .select(
+        docs.select(
             "doc_id",
             "report.n_words",
             covered.alias("n_hit"),

@@ -2,8 +2,8 @@
 
 The benchmark's word windows are normalised, fingerprinted and broadcast as a sorted set;
 every training text's windows are looked up in it, and each hit is verified on its words.
-A benchmark larger than ``block_bytes`` is cut into blocks that are broadcast one after
-another, so what is held in memory has a fixed bound.
+A benchmark larger than ``block_bytes`` is cut into blocks. Each is broadcast, looked up in all
+texts and dropped before the next one is loaded, so what is held in memory has a fixed bound.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from salesmart.llm.fingerprints import ALPHANUMERIC_FOLDED, split_words, text_sl
 _PLAIN = bytes(ord(chr(b).lower()) if b > 127 or chr(b).isalnum() else 32 for b in range(128)) + bytes(
     range(128, 256)
 )
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+SPANS = "array<struct<first:bigint,last:bigint>>"
 REPORT = "struct<n_words:bigint,spans:array<struct<first:bigint,last:bigint>>,items:array<string>>"
 
 
@@ -99,7 +101,7 @@ def scan_slice(data: np.ndarray, offsets: np.ndarray, sets: list[WindowSet]) ->
 
 def _joined_spans(spans: Column) -> Column:
     """Overlapping or adjoining word spans of several blocks as disjoint ones, in order."""
-    start = F.array().cast("array<struct<first:bigint,last:bigint>>")
+    start = F.array().cast(SPANS)
 
     def add(done: Column, span: Column) -> Column:
         before = F.try_element_at(done, F.lit(-1))
@@ -122,43 +124,62 @@ def _scanner(known: Broadcast) -> Callable[[Column], Column]:
     return scan
 
 
-def leak_report(
+def _blocks(items: DataFrame, block_bytes: int) -> list[DataFrame]:
+    """Distinct ``(id, text)`` of the benchmark, dealt by text into blocks of about ``block_bytes``."""
+    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = total // block_bytes + 1
+    return [items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).distinct() for block in range(blocks)]
+
+
+def with_leak_report(
+    docs: DataFrame,
     items: DataFrame,
-    text: Column,
     window: int = 10,
+    text_col: str = "text",
+    report_col: str = "report",
     item_id_col: str = "item_id",
     item_text_col: str = "text",
     block_bytes: int = 16 << 20,
-) -> Column:
-    """A column that reports which benchmark ``items`` occur in ``text``.
+) -> DataFrame:
+    """``docs`` with a column that reports which benchmark ``items`` occur in the text.
 
     Words are runs of letters and digits without regard to the case of A-Z. A window is
     ``window`` consecutive words of an item, or all its words if it has fewer; items without
-    words are never found. The result is a struct: ``n_words``, ``spans`` (disjoint runs of
+    words are never found. The report is a struct: ``n_words``, ``spans`` (disjoint runs of
     word positions, both ends included, covered by any occurrence) and ``items`` (sorted ids,
     as strings, of the items with a window in the text).
 
     Null texts have no words. Items that repeat an id count once; an item without an id
-    still marks its words but is not listed.
+    still marks its words but is not listed. An existing ``report_col`` is replaced.
     """
-    items = items.select(
-        F.col(item_id_col).cast("string").alias("id"), F.col(item_text_col).alias("text")
-    ).filter("text is not null")
-    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = total // block_bytes + 1
-    reports = []
-    for block in range(blocks):
-        rows = items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).distinct().collect()
-        known = items.sparkSession.sparkContext.broadcast(window_sets([tuple(row) for row in rows], window))
-
-        reports.append(_scanner(known)(text))
-    if blocks == 1:
-        return reports[0]
-    return F.struct(
-        reports[0]["n_words"].alias("n_words"),
-        _joined_spans(F.concat(*(x["spans"] for x in reports))).alias("spans"),
-        F.array_sort(F.array_distinct(F.concat(*(x["items"] for x in reports)))).alias("items"),
+    items = items.select(F.col(item_id_col).cast("string").alias("id"), F.col(item_text_col).alias("text")).filter("text is not null")
+    context = docs.sparkSession.sparkContext
+    blocks = _blocks(items, block_bytes)
+    text = F.col(text_col)
+
+    def scanned(rows: DataFrame, text: Column, block: DataFrame) -> tuple[DataFrame, Broadcast]:
+        known = context.broadcast(window_sets([tuple(row) for row in block.collect()], window))
+        return rows.withColumn(report_col, _scanner(known)(text)), known
+
+    if len(blocks) == 1:
+        return scanned(docs, text, blocks[0])[0]
+    found = None
+    for block in blocks:
+        report, known = scanned(docs.select(F.md5(text).alias("of_text"), text.alias("text")), F.col("text"), block)
+        # Equal texts have equal reports. What is found is written before the next block is loaded.
+        hits = report.filter(F.size(F.col(report_col)["spans"]) > 0).groupBy("of_text").agg(F.any_value(report_col).alias("hit")).checkpoint()
+        known.destroy()
+        found = hits if found is None else found.union(hits)
+    merged = found.groupBy("of_text").agg(
+        F.flatten(F.collect_list("hit.spans")).alias("spans"), F.flatten(F.collect_list("hit.items")).alias("items")
+    )
+    report = F.struct(
+        F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("n_words"),
+        F.coalesce(_joined_spans(F.col("hits.spans")), F.array().cast(SPANS)).alias("spans"),
+        F.coalesce(F.array_sort(F.array_distinct("hits.items")), F.array().cast("array<string>")).alias("items"),
     )
+    joined = docs.join(merged.select("of_text", F.struct("spans", "items").alias("hits")), F.md5(text) == F.col("of_text"), "left")
+    return joined.withColumn(report_col, report).select(*(F.col(x) for x in docs.columns if x != report_col), report_col)
 
 
 _ARROW_REPORT = pa.struct(
@@ -170,6 +191,11 @@ _ARROW_REPORT = pa.struct(
 )
 
 
-def drop_leaked(docs: DataFrame, items: DataFrame, text_col: str = "text", **options) -> DataFrame:
-    """The rows of ``docs``, unchanged, in whose text no benchmark item occurs (see ``leak_report``)."""
-    return docs.filter(F.size(leak_report(items, docs[text_col], **options)["spans"]) == 0)
+def drop_leaked(docs: DataFrame, items: DataFrame, window: int = 10, **options) -> DataFrame:
+    """The rows of ``docs``, unchanged, that share no ``window`` words in a row with the benchmark.
+
+    Shorter items, such as an answer of one word, stand in clean texts too and drop nothing.
+    """
+    report = "_leak_report"
+    long_span = F.exists(F.col(report)["spans"], lambda x: x["last"] - x["first"] + 1 >= window)
+    return with_leak_report(docs, items, window, report_col=report, **options).filter(~long_span).drop(report)

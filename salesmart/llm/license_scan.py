@@ -46,6 +46,13 @@ NOTICES = (
     Template("apache-2.0", "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license"),
     Template("gpl-3.0", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license"),
     Template("mit-notice", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction"),
+    Template("gpl-2.0", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license"),
+    Template("lgpl", "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation"),
+    Template("agpl-3.0", "you can redistribute it and or modify it under the terms of the gnu affero general public license as published by the free software foundation either version 3 of the license"),
+    Template("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0 if a copy of the mpl was not distributed with this file you can obtain one at"),
+    Template("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies"),
+    Template("unlicense", "this is free and unencumbered software released into the public domain anyone is free to copy modify publish use compile sell or distribute this software"),
+    Template("cc-by-sa", "this work is licensed under the creative commons attribution sharealike"),
     Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
 )
 
@@ -108,11 +115,11 @@ def scan_licenses(
     """Find where ``templates`` occur in each text.
 
     Words are runs of letters and digits without regard to the case of A-Z. Returns one row
-    per distinct id and text: ``id_col``, ``n_words`` and ``found``, an array of ``label``,
+    per input row: ``id_col``, ``n_words`` and ``found``, an array of ``label``,
     ``exact``, ``first`` (word where the template begins, counted from 0) and ``cover`` (share
     of the template that the text has there). Exact templates must be whole; others need
-    ``least_cover`` of their runs. ``found`` is empty for null and empty texts and for texts
-    without a match. Repeated rows give one result; other columns are ignored.
+    ``least_cover`` of their runs, each counted once however often it is hit. ``found`` is empty for null and empty texts and for texts
+    without a match. Repeated rows stay; other columns are ignored.
     """
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
     schema = T.StructType(
@@ -127,28 +134,37 @@ def scan_licenses(
     )
     # The row without run makes a group of its own, so that texts without a match stay.
     diagonals = votes.groupBy("doc", "version", "template", "label", "exact", "places", "diagonal").agg(
-        F.size(F.collect_set("place")).alias("hits"), F.max(F.when(F.col("template").isNull(), F.col("at"))).alias("n_words")
+        F.collect_set("place").alias("places_hit"),
+        F.max(F.when(F.col("template").isNull(), F.col("at"))).alias("n_words"),
+        F.count_if(F.col("template").isNull()).alias("rows"),
     )
     copy = Window.partitionBy("doc", "version", "template").orderBy("diagonal")
     apart = F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(copy) > NEIGHBOURS)
     copies = (
         diagonals.withColumn("copy", F.sum(F.coalesce(apart, F.lit(True)).cast("int")).over(copy))
         .groupBy("doc", "version", "template", "label", "exact", "places", "copy")
-        .agg(F.sum("hits").alias("hits"), F.min("diagonal").alias("first"), F.max("n_words").alias("n_words"))
-        .withColumn("cover", F.least(F.col("hits") / F.col("places"), F.lit(1.0)))
+        .agg(
+            # A place that several diagonals hit is one word run of the template all the same.
+            F.size(F.array_distinct(F.flatten(F.collect_list("places_hit")))).alias("hits"),
+            F.min("diagonal").alias("first"),
+            F.max("n_words").alias("n_words"),
+            F.sum("rows").alias("rows"),
+        )
+        .withColumn("cover", F.col("hits") / F.col("places"))
     )
     whole = F.when(F.col("exact"), F.col("hits") == F.col("places")).otherwise(F.col("cover") >= least_cover)
     whole &= F.col("template").isNotNull()
     place = F.struct("first", "label", "exact", "cover")
     return (
         copies.groupBy("doc", "version")
-        .agg(F.max("n_words").alias("n_words"), F.sort_array(F.collect_list(F.when(whole, place))).alias("found"))
+        .agg(F.max("n_words").alias("n_words"), F.sum("rows").alias("rows"), F.sort_array(F.collect_list(F.when(whole, place))).alias("found"))
+        .withColumn("row", F.explode(F.sequence(F.lit(1), F.col("rows"))))
         .select(F.col("doc").alias(id_col), "n_words", "found")
     )
 
 
 def license_labels(docs: DataFrame, **options) -> DataFrame:
-    """Summarise ``scan_licenses`` as labels: one row per distinct id and text.
+    """Summarise ``scan_licenses`` as labels: one row per input row.
 
     ``n_base``, ``first_word`` and ``last_word`` count and bound the places of exact
     templates, ``base_labels`` are theirs, ``labels`` those of all templates (distinct,

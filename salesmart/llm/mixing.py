@@ -59,7 +59,8 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_rep
         .withColumn("weight_left", F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(before), F.lit(0.0)))
         .withColumn("rate", (F.sum("source_size").over(everything) - F.col("before")) / F.col("weight_left"))
         .withColumn("limited", limit <= F.col("rate") * F.col("weight"))
-        .withColumn("last_rate", F.min(F.when(~F.col("limited"), F.struct(limit / F.col("weight"), F.col("rate")))).over(everything)["rate"])
+        # Past the first source without a limit, the rate only falls.
+        .withColumn("last_rate", F.max(F.when(~F.col("limited"), F.col("rate"))).over(everything))
     )
     return rates.select(
         "source",
@@ -90,7 +91,7 @@ def _pieces(docs: DataFrame, targets: DataFrame, block_words: int, with_text: bo
     """Each text's words as pieces of its source's blocks: ``(number, block, first, words, ...)``."""
     total = docs.count()
     stretches = total // STRETCH_TEXTS + 1
-    placed = docs.withColumn("order", F.xxhash64("doc", "size")).withColumn("stretch", F.pmod("order", F.lit(stretches)))
+    placed = docs.withColumn("order", F.xxhash64("doc", "size", "mark")).withColumn("stretch", F.pmod("order", F.lit(stretches)))
     sums = placed.groupBy("source", "stretch").agg(F.sum("size").alias("stretch_size"))
     earlier = Window.partitionBy("source").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sums.select(
@@ -102,7 +103,7 @@ def _pieces(docs: DataFrame, targets: DataFrame, block_words: int, with_text: bo
     starts = offsets.join(numbered, offsets["of_source"].eqNullSafe(numbered["of_source"])).select(
         offsets["of_source"], "of_stretch", "offset", "number"
     )
-    within = Window.partitionBy("source", "stretch").orderBy("order", "doc", "text").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("source", "stretch").orderBy("order", "doc", "mark").rowsBetween(Window.unboundedPreceding, -1)
     laid = (
         placed.withColumn("begin", F.coalesce(F.sum("size").over(within), F.lit(0)))
         .join(starts, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("stretch") == F.col("of_stretch")))
@@ -194,8 +195,13 @@ def mix_sources(
     are ignored. An empty table gives an empty mix.
     """
     spark = docs.sparkSession
+    # A hash of the text tells rows with one id apart, so texts move only if they are asked for.
     sized = docs.select(
-        F.col(id_col).alias("doc"), F.col(text_col).alias("text"), F.col(source_col).alias("source"), count_words(F.col(text_col)).alias("size")
+        F.col(id_col).alias("doc"),
+        F.col(source_col).alias("source"),
+        count_words(F.col(text_col)).alias("size"),
+        F.xxhash64(F.col(text_col)).alias("mark"),
+        *([F.col(text_col).alias("text")] if with_text else []),
     )
     number = Window.orderBy(F.col("source").asc_nulls_last())
     blocks = F.ceil(F.col("source_size") / F.lit(block_words))
@@ -228,7 +234,8 @@ def mixed_shares(docs: DataFrame, **options) -> DataFrame:
     """How much of each document a mix takes: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``."""
     taken = mix_sources(docs, with_text=False, **options).groupBy(F.col("doc_id").alias("of_doc")).agg(F.sum("words").alias("taken"))
     sized = docs.select("doc_id", "source", count_words(F.col("text")).alias("size"))
-    targets = source_targets(sized).withColumnRenamed("source", "of_source").checkpoint()
+    asked = {name: options[name] for name in ("weights", "max_repeats") if name in options}
+    targets = source_targets(sized, **asked).withColumnRenamed("source", "of_source").checkpoint()
     if targets.count() <= BROADCAST_SOURCES:
         targets = F.broadcast(targets)
     return (

@@ -96,7 +96,8 @@ def labelled_texts(
     """
     chosen = labels.select(F.col(id_col).alias("of_doc"), "label").filter("label is not null and of_doc is not null")
     chosen = chosen.orderBy(F.xxhash64("of_doc", "label"), "of_doc", "label").limit(max_texts)
-    return docs.join(F.broadcast(chosen), docs[id_col] == F.col("of_doc")).select(F.col(text_col).alias("text"), "label")
+    texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
+    return texts.join(F.broadcast(chosen), F.col("doc") == F.col("of_doc")).select("text", "label")
 
 
 def train(labelled: DataFrame, training: Training = Training()) -> np.ndarray:

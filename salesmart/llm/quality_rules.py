@@ -21,6 +21,10 @@ from salesmart.llm.columns import bind
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
 REPEAT_WINDOW = 5
+#: Groups of language and source whose cutoffs are broadcast, so that no text is moved; more are joined by shuffle.
+BROADCAST_GROUPS = 100_000
+
+_OWN_QUALITY = "_quality_of_documents"
 
 #: Measures with an adaptive cutoff, and the least distance from the upper quartile that counts.
 MEASURES = {"symbol_share": 0.05, "capital_share": 0.15, "repeated_line_share": 0.4, "word_length": 6.0}
@@ -153,7 +157,9 @@ def judge_quality(
         .select("lang", "source", *(x.alias(m) for m, x in _shares(F.col("counts")).items()), base_failed(F.col("counts")).alias("failed"))
     )
     usual = measured.withColumns({m: F.when(~F.col("failed"), F.col(m)) for m in MEASURES})
-    cutoffs = _cutoffs(usual, min_texts, spread)
+    cutoffs = _cutoffs(usual, min_texts, spread).checkpoint()
+    if cutoffs.count() <= BROADCAST_GROUPS:
+        cutoffs = F.broadcast(cutoffs)
     columns = [docs[c].alias(f"c{i}") for i, c in enumerate(docs.columns)]
     keys = {"key_lang": docs[lang_col], "key_source": docs[source_col]}
     judged = docs.select(*columns, *(x.alias(k) for k, x in keys.items()), counts.alias("counts")).join(
@@ -172,3 +178,10 @@ def judge_quality(
     )
     named = [F.col(f"c{i}").alias(name) for i, name in enumerate(docs.columns) if name != "quality"]
     return judged.select(*named, quality.alias("quality"))
+
+
+def drop_bad_texts(docs: DataFrame, **options) -> DataFrame:
+    """The rows of ``docs``, unchanged, that ``judge_quality`` keeps."""
+    names = docs.columns
+    judged = judge_quality(docs.withColumnsRenamed({"quality": _OWN_QUALITY}), **options)
+    return judged.filter("quality.kept").drop("quality").withColumnsRenamed({_OWN_QUALITY: "quality"}).select(names)

@@ -32,6 +32,7 @@ LONG_NAME = (
     r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z0-9+/_=-]{14})[+/_=-]*+" + _PART + r"(?:[+/_=-]++" + _PART + r")*+[+/_=-]*+(?![A-Za-z0-9+/_=-])"
 )
 KINDS = ("assign", "access", "hex", "random")
+RANDOM = KINDS.index("random")
 #: Shortest assigned value that counts.
 VALUE_CHARS = 6
 #: Least log-likelihood ratio, in all and per pair of characters.
@@ -168,14 +169,30 @@ def secret_spans(text: Column, ratios: list[float]) -> Column:
     text = F.coalesce(text, F.lit(""))
     always = lambda x: F.lit(True)
     values = F.regexp_extract_all(text, F.lit(ASSIGN), F.lit(1))
-    shaped = F.concat(
-        _matches(text, ASSIGN, 0, values, lambda x: F.length(x) >= VALUE_CHARS),
-        _matches(text, ACCESS, 1, None, always),
-        _matches(text, HEX, 2, None, always),
+    assigned = _matches(text, ASSIGN, 0, values, lambda x: F.length(x) >= VALUE_CHARS)
+    keys = F.sort_array(F.concat(_matches(text, ACCESS, 1, None, always), _matches(text, HEX, 2, None, always)))
+    other = _matches(text, CANDIDATE, RANDOM, None, _looks_random(ratios))
+    found = F.struct(assigned.alias("assigned"), keys.alias("keys"), other.alias("other"))
+    return bind(
+        found,
+        lambda x: F.sort_array(F.concat(x["assigned"], x["keys"], _apart(_apart(x["other"], x["assigned"]), x["keys"]))),
     )
-    other = _matches(text, CANDIDATE, 3, None, _looks_random(ratios))
-    apart = lambda known: F.filter(other, lambda x: ~F.exists(known, lambda y: (x["start"] < y["end"]) & (y["start"] < x["end"])))
-    return bind(shaped, lambda known: F.sort_array(F.concat(known, apart(known))))
+
+
+def _apart(spans: Column, known: Column) -> Column:
+    """The ``spans`` that overlap none of ``known``; both are in order.
+
+    Sorted together, the k-th span at place i has i - k known ones before it, so only the last
+    of them and the next one are looked at. Assigned values are disjoint, and keys of a known
+    shape never reach beyond the run of characters that they stand in, so that is enough.
+    """
+    ordered = F.transform(F.sort_array(F.concat(known, spans)), lambda x, i: F.struct(x.alias("span"), i.alias("at")))
+
+    def free(x: Column, k: Column) -> Column:
+        meets = lambda y: F.coalesce((y["end"] > x["span"]["start"]) & (y["start"] < x["span"]["end"]), F.lit(False))
+        return ~meets(F.get(known, x["at"] - k - 1)) & ~meets(F.get(known, x["at"] - k))
+
+    return F.filter(F.filter(ordered, lambda x: x["span"]["kind"] == RANDOM), free)["span"]
 
 
 def _listed(spans: Column) -> Column:
