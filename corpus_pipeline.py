@@ -19,7 +19,7 @@ from salesmart.sources.tables import read_table
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules of their language and source."""
     prepare(spark)
-    return quality_rules.judge_quality(docs).filter("quality.kept").drop("quality")
+    return quality_rules.drop_bad_texts(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,7 +29,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without a passage of the ``benchmark`` table."""
+    """Documents without ten words in a row from the ``benchmark`` table."""
     prepare(spark)
     return leak_scan.drop_leaked(docs, read_table(spark, sf_dir, "benchmark"))
 
