@@ -370,7 +370,8 @@ def describe_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_with_rep_names(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     staged, reps = _staged(spark, folder), _reps(spark, folder)
-    return inspect.sales_with_rep_names(normalize.build_sales(staged).df, reps, n)
+    matched = staged.join(reps.select("rID"), F.col("repID") == F.col("rID"), "left_semi")
+    return inspect.sales_with_rep_names(normalize.first_sales(staged, matched, n), reps, n)
 
 
 def sales_in_date_range(
@@ -380,5 +381,6 @@ def sales_in_date_range(
     hi: str = "2022-03-31",
     n: int = 10,
 ) -> DataFrame:
-    sales = normalize.build_sales(_staged(spark, folder)).df
-    return inspect.sales_in_date_range(sales, lo, hi, n)
+    staged = _staged(spark, folder)
+    dated = staged.where(F.col("saleDate").between(F.lit(lo).cast("date"), F.lit(hi).cast("date")))
+    return inspect.sales_in_date_range(normalize.first_sales(staged, dated, n), lo, hi, n)

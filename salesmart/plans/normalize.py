@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from salesmart.operators.keys import Keyed, distinct_with_ids, with_dense_ids
 from salesmart.operators.lookups import attach_id
@@ -60,12 +61,13 @@ def build_lookups(staged: DataFrame) -> Lookups:
 
 
 def sales_rows(
-    staged: DataFrame, lookups: Lookups, customer_pairs: dict[str, str] | None = None
+    staged: DataFrame, lookups: Lookups, customer_pairs: dict[str, str] | None = None, keep: list[str] | None = None
 ) -> DataFrame:
     """Staged sales with their lookup ids, before ``sID`` is assigned.
 
     Carries an arrival position, taken before any shuffle, that only spreads runs
-    of identical rows over several sort partitions when the ids are assigned.
+    of identical rows over several sort partitions when the ids are assigned; or the
+    columns ``keep`` instead.
     """
     pairs = customer_pairs or {"customer": "customerName", "country": "country"}
     rows = staged.withColumn(_ARRIVAL, F.monotonically_increasing_id())
@@ -73,7 +75,7 @@ def sales_rows(
     rows = attach_id(rows, lookups.products, {"product": "productName"}, "pID")
     rows = attach_id(rows, lookups.currencies, {"currency": "currency"}, "cuID")
     rows = attach_id(rows, lookups.sources, {"sourceFile": "sourceFile"}, "sourceID")
-    return rows.select(*NORMALIZED["sales"].columns[1:], _ARRIVAL)
+    return rows.select(*NORMALIZED["sales"].columns[1:], *(keep or [_ARRIVAL]))
 
 
 def _sales(staged: DataFrame, lookups: Lookups, customer_pairs: dict[str, str]) -> Keyed:
@@ -93,6 +95,25 @@ def build_sales(staged: DataFrame, lookups: Lookups | None = None) -> Keyed:
     return _sales(staged, lookups, {"customer": "customerName", "country": "country"})
 
 
+def first_sales(staged: DataFrame, chosen: DataFrame, n: int) -> DataFrame:
+    """The ``n`` rows of ``chosen`` (staged sales) that come first in the sales table, as they stand there.
+
+    Ids follow the order of what they stand for, so the rows can be found before any sale is
+    numbered, and a row's ``sID`` is the number of sales before it. That takes one count over
+    all sales for a few rows, where numbering them all would sort and store them.
+    """
+    values = ["sourceFile", "txnID", "saleDate", "repID", "customer", "country", "product", "currency", "qty", "total"]
+    first = chosen.orderBy(*[F.col(c).asc_nulls_first() for c in values]).select(*staged.columns).limit(n).collect()
+    spark = staged.sparkSession
+    # Fields of a struct are compared in turn, nulls first.
+    key = lambda row: F.struct(*[F.lit(row[c]).cast(staged.schema[c].dataType).alias(c) for c in values])
+    before = staged.agg(*[F.count_if(F.struct(*values) < key(row)) for row in first]).first() if first else []
+    equal = [first[:i].count(row) for i, row in enumerate(first)]
+    rows = [(*row, count + more + 1) for row, count, more in zip(first, before, equal, strict=True)]
+    found = spark.createDataFrame(rows, T.StructType([*staged.schema.fields, T.StructField("sID", T.LongType())]))
+    return sales_rows(found, build_lookups(staged), keep=["sID"]).select(*NORMALIZED["sales"].columns)
+
+
 def build_sales_name_join(staged: DataFrame, lookups: Lookups | None = None) -> Keyed:
     """The sales build with customers found by name alone, ignoring country.
 

@@ -2,12 +2,13 @@
 
 The second feed arrives as raw documents: one row per file with its base name and
 its whole text (``file_name``, ``body``, plus ``landed_at``). Parsing happens in
-three Spark expressions, all JVM-side:
+Spark expressions, all JVM-side:
 
 * ``xpath_int(body, 'count(//tag)')`` counts the elements at any depth. It parses
   the whole document, so a matching file that is not well-formed fails the job.
 * ``regexp_extract_all`` cuts the document (comments removed) into one string per
   element, wherever it sits (inside ``<batch>`` or ``<division>`` wrappers too).
+* Entities that a document declares itself are replaced by their texts first.
 * ``from_xml`` parses each element under a fixed schema: entities decoded, CDATA
   read as text, surrounding spaces kept. Every child is read as an array so that
   "the first child" is well defined when an element repeats a child.
@@ -37,6 +38,12 @@ _CDATA = r"<!\[CDATA\[.*?\]\]>"
 # A comment, or CDATA (group 1), inside which comment marks are plain text.
 _COMMENT_OR_CDATA = rf"(?s)({_CDATA})|<!--.*?-->"
 _BYTE_ORDER_MARK = "^\ufeff"
+# What a document declares about itself before its first element.
+_DECLARATIONS = r"(?s)^[^<]*(?:<\?.*?\?>[^<]*)*<!DOCTYPE[^\[>]*\[(.*?)\]\s*>"
+_ENTITY = r"""<!ENTITY\s+([^\s%]+)\s+(?:"([^"]*)"|'([^']*)')\s*>"""
+_CDATA_OR_OTHER = rf"(?s){_CDATA}|(?:(?!<!\[CDATA\[).)++"
+# An entity's text may name other entities, this many deep.
+_ENTITY_DEPTH = 4
 
 TXN_ELEMENT_SCHEMA = (
     "_txnID string, _repID string, customer array<string>, country array<string>, "
@@ -71,6 +78,23 @@ def element_count(body: Column | str, tag: str) -> Column:
     return F.xpath_int(F.regexp_replace(body, _BYTE_ORDER_MARK, ""), F.lit(f"count(//{tag})")).cast("bigint")
 
 
+def expand_entities(body: Column) -> Column:
+    """The document with the texts of the entities that it declares itself in place of their names.
+
+    Elements are parsed one by one, without the document's declarations. Names inside CDATA
+    are plain text. Entities in other files are not read: using one fails the job.
+    """
+    declared = F.regexp_extract(body, _DECLARATIONS, 1)
+    group = lambda n: F.regexp_extract_all(declared, F.lit(_ENTITY), F.lit(n))
+    texts = F.zip_with(group(2), group(3), lambda a, b: F.concat(a, b))
+    entities = F.zip_with(group(1), texts, lambda name, text: F.struct(F.concat(F.lit("&"), name, F.lit(";")).alias("name"), text.alias("text")))
+    repeated = F.flatten(F.array_repeat(entities, _ENTITY_DEPTH))
+    named = lambda part: F.aggregate(repeated, part, lambda done, x: F.replace(done, x["name"], x["text"]))
+    parts = F.regexp_extract_all(body, F.lit(_CDATA_OR_OTHER), F.lit(0))
+    expanded = F.array_join(F.transform(parts, lambda x: F.when(x.startswith("<![CDATA["), x).otherwise(named(x))), "")
+    return F.when(F.contains(declared, F.lit("<!ENTITY")), expanded).otherwise(body)
+
+
 def split_elements(body: Column | str, tag: str) -> Column:
     """Array of the text of every ``tag`` element of the document, in order.
 
@@ -78,7 +102,7 @@ def split_elements(body: Column | str, tag: str) -> Column:
     elements nested in each other, so that none is lost unnoticed.
     """
     body = F.col(body) if isinstance(body, str) else body
-    uncommented = F.regexp_replace(body, _COMMENT_OR_CDATA, "$1")
+    uncommented = expand_entities(F.regexp_replace(body, _COMMENT_OR_CDATA, "$1"))
     found = F.filter(F.regexp_extract_all(uncommented, F.lit(element_pattern(tag)), 1), lambda x: x != "")
     wrong = F.raise_error(F.lit(f"a document has {tag} elements that cannot be told apart"))
     return F.when(F.size(found) == element_count(body, tag), found).otherwise(wrong)

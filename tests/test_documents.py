@@ -135,3 +135,15 @@ def test_elements_that_cannot_be_told_apart_fail(spark):
 def test_no_transaction_file_fails(spark):
     with pytest.raises(NoInputFiles):
         documents.scan_txns(_docs(spark, [("stockLevels-1.xml", "<stock/>")]))
+
+
+def test_entities_that_a_document_declares_are_decoded(spark):
+    declared = """<?xml version="1.0"?>
+<!-- <!ENTITY firm "no"> --><!DOCTYPE txns [
+  <!ENTITY firm "Tri &amp; Co">
+  <!ENTITY full '&firm; Ltd.'>
+]>
+"""
+    body = declared + f"<txns>{_txn('&full;')}{_txn('<![CDATA[&full;]]>')}{_txn('&lt;&#65;')}</txns>"
+    found = documents.scan_txns(_docs(spark, [("pharmaSalesTxn-1.xml", body)]))
+    assert sorted(row["customer"] for row in found.collect()) == ["&full;", "<A", "Tri & Co Ltd."]
