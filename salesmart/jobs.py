@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import datetime
 import hashlib
 import os
 
 from salesmart.operators import inspect, quality
-from salesmart.plans import analytics, customers, forecast, loads, normalize, quarantine, reconcile, reports, star, star_sql
+from salesmart.plans import analytics, customers, forecast, loads, normalize, quarantine, reconcile, rep_history, reports, revenue, spellings, star, star_sql, suggestions
 from salesmart.schema import NORMALIZED
 from salesmart.sources import documents, files, rows, store, tables
 
@@ -197,6 +198,16 @@ def quarantine_txns(spark: SparkSession, folder: str) -> DataFrame:
     return quarantine.load_with_quarantine(tables.txn_rows(spark, folder), _reps(spark, folder), warehouse_for(spark, folder))
 
 
+def unify_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    return spellings.unify_spellings(_staged(spark, folder), _reps(spark, folder), warehouse_for(spark, folder))
+
+
+def load_rep_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Versions of the second feed's reps, with the sales made under each."""
+    sales = scan_txns_xml(spark, folder)
+    return rep_history.load_rep_history(tables.roster_files(spark, folder), sales, warehouse_for(spark, folder))
+
+
 def refresh_table(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the stored reps table with the current roster; returns it as stored."""
     path = store.table_location(warehouse_for(spark, folder), "normalized", "reps")
@@ -283,6 +294,18 @@ def shared_customers(spark: SparkSession, folder: str) -> DataFrame:
     return customers.shared_customers(_staged(spark, folder), scan_txns_xml(spark, folder))
 
 
+def explain_revenue_change(spark: SparkSession, folder: str) -> DataFrame:
+    return revenue.explain_revenue_change(_staged(spark, folder))
+
+
+def revenue_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    return revenue.revenue_completeness(tables.txn_rows(spark, folder))
+
+
+def suggest_products(spark: SparkSession, folder: str, day: str = "2024-01-01", k: int = 5) -> DataFrame:
+    return suggestions.suggest_products(_staged(spark, folder), datetime.date.fromisoformat(day), k)
+
+
 # Report datasets
 
 
