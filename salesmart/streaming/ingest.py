@@ -17,17 +17,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.schema import STAGED_TXNS
 from salesmart.sources.documents import txn_elements
-from salesmart.sources.files import ANY_AGE, TXNS_FILE_GLOB, TXNS_FILE_PATTERN, decoded_name, matches
+from salesmart.sources.files import ANY_AGE, TXNS_FILE_GLOB, TXNS_FILE_PATTERN, batch_limit, decoded_name, matches
 from salesmart.sources.rows import cast_txns
 
 
-def arriving_txn_documents(spark: SparkSession, inbox: str, files_per_batch: int = 1) -> DataFrame:
+def arriving_txn_documents(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
     """Streaming DataFrame of matching documents (file_name, body, landed_at)."""
     docs = (
         spark.readStream.format("text")
         .option("wholetext", "true")
         .option("pathGlobFilter", TXNS_FILE_GLOB)
-        .option("maxFilesPerTrigger", str(files_per_batch))
+        .options(**batch_limit(files_per_batch))
         .option("latestFirst", "false")
         .option("maxFileAge", ANY_AGE)
         .load(inbox)
@@ -40,7 +40,7 @@ def arriving_txn_documents(spark: SparkSession, inbox: str, files_per_batch: int
     return named.where(matches("file_name", TXNS_FILE_PATTERN))
 
 
-def staged_stream(spark: SparkSession, inbox: str, files_per_batch: int = 1) -> DataFrame:
+def staged_stream(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
     """Staged sales of the arriving documents, one row per ``<txn>`` element."""
     return cast_txns(txn_elements(arriving_txn_documents(spark, inbox, files_per_batch)))
 
@@ -50,15 +50,15 @@ def start_txn_ingest(
     inbox: str,
     table: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start appending staged sales of arriving documents to the table at ``table``.
 
     ``checkpoint`` must be on storage shared by the cluster. With
-    ``available_now`` the query takes every file present, in landing order and
-    ``files_per_batch`` at a time, and then stops; otherwise it keeps running and
-    polls the folder.
+    ``available_now`` the query takes every file present, in landing order, and then
+    stops; otherwise it keeps running and polls the folder. A batch holds
+    ``files_per_batch`` files or, without that number, up to ``BATCH_BYTES`` of them.
     """
     writer = (
         staged_stream(spark, inbox, files_per_batch)

@@ -4,6 +4,7 @@ All documents and rows are made up for the test.
 """
 
 import datetime
+import json
 import os
 from collections import Counter
 from decimal import Decimal
@@ -12,7 +13,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from salesmart.sources import documents
+from salesmart.sources import documents, files
 from salesmart.streaming import ingest, rep_facts
 
 
@@ -58,6 +59,40 @@ def test_ingest_resumes_without_loss_or_repeats(spark, folder):
     assert sum(got.values()) == 9
 
 
+def _taken(checkpoint):
+    """Names of the files that each batch of a stream took, by the log of its file source."""
+    log = os.path.join(checkpoint, "sources", "0")
+    batches = []
+    for name in sorted((x for x in os.listdir(log) if x.isdigit()), key=int):
+        with open(os.path.join(log, name), encoding="utf-8") as lines:
+            batches.append([os.path.basename(json.loads(x)["path"]) for x in lines if x.startswith("{")])
+    return batches
+
+
+def test_a_backlog_of_small_documents_is_taken_in_one_batch(spark, folder):
+    inbox, table, ck = (os.path.join(folder, x) for x in ("inbox", "table", "ck"))
+    os.makedirs(inbox)
+    names = [f"pharmaSalesTxn-{i}.xml" for i in range(6)]
+    for i, name in enumerate(names):
+        _land(inbox, name, _doc(i + 1), datetime.datetime(2023, 1, 9 - i))
+    ingest.start_txn_ingest(spark, inbox, table, ck).awaitTermination()
+    assert [sorted(x) for x in _taken(ck)] == [names]
+    assert ingest.read_ingested(spark, table).count() == 21
+
+
+def test_batches_by_size_follow_landing_order(spark, folder, monkeypatch):
+    inbox, table, ck = (os.path.join(folder, x) for x in ("inbox", "table", "ck"))
+    os.makedirs(inbox)
+    for i in range(4):
+        _land(inbox, f"pharmaSalesTxn-{i}.xml", _doc(2), datetime.datetime(2023, 1, 9 - i))
+    two = 2 * len(_doc(2)) + 1
+    monkeypatch.setattr(ingest, "batch_limit", lambda n: files.batch_limit(n, two))
+    ingest.start_txn_ingest(spark, inbox, table, ck).awaitTermination()
+    assert [sorted(x) for x in _taken(ck)] == [["pharmaSalesTxn-2.xml", "pharmaSalesTxn-3.xml"],
+                                              ["pharmaSalesTxn-0.xml", "pharmaSalesTxn-1.xml"]]
+    assert ingest.read_ingested(spark, table).count() == 8
+
+
 TXN_COLUMNS = ["file_name", "txn_id", "rep_id", "customer", "country", "sale_date", "product", "qty", "total",
                "currency", "landed_at"]
 
