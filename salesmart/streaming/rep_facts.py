@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from salesmart.operators.lookups import BROADCAST_ROW_LIMIT
 from salesmart.schema import MONEY_SUM
 from salesmart.session import checkpoint_dir
-from salesmart.sources.files import ANY_AGE, TXNS_FILE_PATTERN, matches
+from salesmart.sources.files import ANY_AGE, TXNS_FILE_PATTERN, batch_limit, matches
 from salesmart.sources.rows import cast_txns
 
 KEYS = ["saleDate", "rID", "productName"]
@@ -155,13 +155,14 @@ def start_rep_facts(
     reps: DataFrame,
     table: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start keeping the rep facts table at ``table`` current.
 
     ``landing`` is a folder of Parquet files of element rows; they are consumed
-    oldest first, ``files_per_batch`` at a time. ``reps`` is the fixed staged reps
+    oldest first, ``files_per_batch`` at a time or, without that number, up to
+    ``BATCH_BYTES`` of them: each batch rewrites the months it touches. ``reps`` is the fixed staged reps
     table; it is broadcast only when it has at most ``BROADCAST_ROW_LIMIT`` rows,
     counted once here. ``checkpoint`` must be on storage shared by the cluster and stay
     with its table: a filled table with a new checkpoint is refused.
@@ -171,7 +172,7 @@ def start_rep_facts(
     broadcast_reps = reps.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
     rows = (
         spark.readStream.schema(TXN_ROWS)
-        .option("maxFilesPerTrigger", str(files_per_batch))
+        .options(**batch_limit(files_per_batch))
         .option("latestFirst", "false")
         .option("maxFileAge", ANY_AGE)
         .parquet(landing)

@@ -131,6 +131,19 @@ def test_rep_facts_update_groups_when_late_files_arrive(spark, folder):
     assert rep_facts.read_rep_facts(spark, table).groupBy(*rep_facts.KEYS).count().where(F.col("count") > 1).count() == 0
 
 
+def test_a_backlog_of_small_row_files_is_merged_once(spark, folder):
+    landing, table, ck = (os.path.join(folder, x) for x in ("landing", "table", "ck"))
+    os.makedirs(landing)
+    reps = spark.createDataFrame([(1, "A", "B", "EMEA", 0.1)],
+                                 "rID int, firstName string, surName string, territory string, commission double")
+    sale = ("1001", "1", "X", "USA", "1/5/2022", "P", "2", "10.00", "USD")
+    for i in range(5):
+        _row_file(landing, f"pharmaSalesTxn-{i}.xml", [sale], datetime.datetime(2023, 1, 1 + i))
+    rep_facts.start_rep_facts(spark, landing, reps, table, ck).awaitTermination()
+    assert [len(x) for x in _taken(ck)] == [5]
+    assert _facts(spark, table) == Counter([(datetime.date(2022, 1, 5), 1, "P", Decimal("50.00"), 10, 5)])
+
+
 def _facts(spark, table):
     return Counter(tuple(r) for r in rep_facts.read_rep_facts(spark, table).collect())
 
