@@ -18,6 +18,9 @@ NUMERAL = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 # surrounding white space allowed; the group is the date without it.
 US_DATE = r"^\s*([0-9]{1,2}/[0-9]{1,2}/[0-9]{4})\s*$"
 
+# Digits that surely fit an int: by far the most frequent numerals.
+_SHORT_INT = r"^[0-9]{1,9}\z"
+
 # Wide enough to hold any numeral that can still truncate into the int range.
 _WIDE_DECIMAL = "decimal(38,18)"
 
@@ -34,10 +37,11 @@ def numeral_to_int(c: Column | str) -> Column:
     """Numeral text to int, truncated toward zero; null if invalid or out of range.
 
     '3.9' gives 3, '-3.9' gives -3, '2e3' gives 2000. The value goes through a wide
-    decimal, not a double, so no rounding happens before the truncation.
+    decimal, not a double, so no rounding happens before the truncation; plain
+    digits need neither.
     """
     c = _col(c)
-    return F.when(is_numeral(c), c.try_cast(_WIDE_DECIMAL).try_cast("int"))
+    return F.when(c.rlike(_SHORT_INT), c.try_cast("int")).when(is_numeral(c), c.try_cast(_WIDE_DECIMAL).try_cast("int"))
 
 
 def numeral_to_money(c: Column | str) -> Column:
@@ -57,7 +61,7 @@ def clean_rep_id(c: Column | str) -> Column:
 
     'r332' and '332' give 332, 'r123.0' gives 123; 'R123', 'abc' and 'r-' give null.
     """
-    return numeral_to_int(F.regexp_replace(_col(c), "r", ""))
+    return numeral_to_int(F.replace(_col(c), F.lit("r"), F.lit("")))
 
 
 def parse_us_date(c: Column | str) -> Column:

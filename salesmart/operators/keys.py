@@ -43,12 +43,14 @@ def with_dense_ids(
     order: list[Column | str],
     id_col: str,
     tiebreak: list[Column | str] | None = None,
+    measure: bool = True,
 ) -> Keyed:
     """Add ``id_col`` numbering the rows 1..n by ``order``, ascending, nulls first.
 
     ``tiebreak`` columns extend the sort so that a large group of rows that are
     equal on ``order`` can still be spread over several range partitions; they do
-    not appear in the result. Rows equal on ``order`` get consecutive ids.
+    not appear in the result. Rows equal on ``order`` get consecutive ids. ``measure``
+    adds up the size of the values, which only lookups need.
     """
     checkpoint_dir(df.sparkSession)
     tiebreak = tiebreak or []
@@ -57,7 +59,8 @@ def with_dense_ids(
     tagged = ordered.withColumn(_POS, F.monotonically_increasing_id())
     part = F.shiftright(F.col(_POS), _POSITION_BITS)
     width = sum(F.coalesce(F.octet_length((F.col(c) if isinstance(c, str) else c).cast("string")), F.lit(0)) for c in order)
-    counted = tagged.groupBy(part.alias(_PART)).agg(F.count(F.lit(1)), F.sum(width)).collect()
+    sums = [F.count(F.lit(1)), F.sum(width)] if measure else [F.count(F.lit(1))]
+    counted = tagged.groupBy(part.alias(_PART)).agg(*sums).collect()
     sizes = {row[0]: row[1] for row in counted}
     partitions = range(max(sizes, default=0) + 1)
     starts = list(accumulate((sizes.get(p, 0) for p in partitions), initial=0))[:-1]
@@ -66,7 +69,7 @@ def with_dense_ids(
     numbered = tagged.withColumn(id_col, first + position + F.lit(1))
     drop = {_POS} | {c for c in tiebreak if isinstance(c, str)}
     out_cols = [id_col] + [c for c in df.columns if c not in drop and c != id_col]
-    return Keyed(numbered.select(*out_cols), sum(sizes.values()), sum(row[2] for row in counted))
+    return Keyed(numbered.select(*out_cols), sum(sizes.values()), sum(row[2] for row in counted) if measure else None)
 
 
 def measured(df: DataFrame, columns: list[str]) -> Keyed:

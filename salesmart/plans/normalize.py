@@ -81,7 +81,7 @@ def sales_rows(
 def _sales(staged: DataFrame, lookups: Lookups, customer_pairs: dict[str, str]) -> Keyed:
     # Ids among identical rows are arbitrary.
     sales = sales_rows(staged, lookups, customer_pairs)
-    keyed = with_dense_ids(sales, SALES_ORDER, "sID", tiebreak=[_ARRIVAL])
+    keyed = with_dense_ids(sales, SALES_ORDER, "sID", tiebreak=[_ARRIVAL], measure=False)
     return Keyed(keyed.df.select(*NORMALIZED["sales"].columns), keyed.rows)
 
 

@@ -82,7 +82,7 @@ def build_sales_facts(matched: DataFrame, dim_date: Keyed, dim_region: Keyed) ->
     """Revenue and units per sale date and rep territory, keyed to both dimensions."""
     facts = sales_fact_rows(matched, dim_date, dim_region)
     # One row per (dateID, regionID) group, so the order is a unique key.
-    keyed = with_dense_ids(facts, ["dateID", "regionID"], "sfID")
+    keyed = with_dense_ids(facts, ["dateID", "regionID"], "sfID", measure=False)
     return Keyed(keyed.df.to(STAR["sales_facts"].schema), keyed.rows)
 
 
@@ -100,7 +100,7 @@ def build_rep_facts(matched: DataFrame, dim_date: Keyed, products: Keyed) -> Key
     """Revenue, units and sale count per sale date, rep and product."""
     facts = rep_fact_rows(matched, dim_date, products)
     # One row per (dateID, rID, pID) group, so the order is a unique key.
-    keyed = with_dense_ids(facts, ["dateID", "rID", "pID"], "rfID")
+    keyed = with_dense_ids(facts, ["dateID", "rID", "pID"], "rfID", measure=False)
     return Keyed(keyed.df.to(STAR["rep_facts"].schema), keyed.rows)
 
 
