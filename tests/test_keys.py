@@ -6,6 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from salesmart.operators.keys import distinct_with_ids, with_dense_ids
+from salesmart.session import shuffles_for
 
 
 def test_distinct_ids_equal_row_number_over_sorted_distinct(spark):
@@ -30,3 +31,21 @@ def test_dense_ids_are_one_to_n_with_duplicates_kept(spark):
     # Rows equal on the order get consecutive ids, in order of g.
     firsts = keyed.df.groupBy("g").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).orderBy("g").collect()
     assert [(r.lo, r.hi) for r in firsts] == [(1, 334), (335, 667), (668, 1000)]
+
+
+def test_sizes_are_only_measured_for_lookups(spark):
+    df = spark.createDataFrame([("b",), ("a",)], "v string")
+    assert with_dense_ids(df, ["v"], "id").value_bytes == 2
+    unmeasured = with_dense_ids(df, ["v"], "id", measure=False)
+    assert unmeasured.value_bytes is None and unmeasured.rows == 2
+    assert sorted(tuple(r) for r in unmeasured.df.collect()) == [(1, "a"), (2, "b")]
+
+
+def test_shuffles_of_a_load_grow_with_its_rows(spark):
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    with shuffles_for(spark, 40_000_001):
+        assert spark.conf.get(key) == "41"
+    assert spark.conf.get(key) == before
+    with shuffles_for(spark, 10):
+        assert spark.conf.get(key) == before
