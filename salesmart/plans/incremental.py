@@ -21,7 +21,7 @@ from salesmart.operators.lookups import attach_id
 from salesmart.plans import star
 from salesmart.plans.loads import read_star, sale_month, with_month
 from salesmart.schema import SALE_MONTH, STAR, TableSpec
-from salesmart.session import checkpoint_dir
+from salesmart.session import checkpoint_dir, shuffles_for
 from salesmart.sources import store
 from salesmart.sources.files import TXNS_FILE_PATTERN, matches
 from salesmart.sources.rows import stage_txns
@@ -58,7 +58,7 @@ def _with_ids(facts: DataFrame, spec: TableSpec, stored: DataFrame, touched: Dat
     id_col, keys = spec.primary_key[0], FACT_KEYS[spec.name]
     known = touched.select(id_col, *[F.col(k).alias(f"known_{k}") for k in keys])
     joined = facts.join(known, [F.col(k) == F.col(f"known_{k}") for k in keys], "left").select(id_col, *facts.columns).checkpoint()
-    added = with_dense_ids(joined.where(F.col(id_col).isNull()).drop(id_col), keys, id_col).df
+    added = with_dense_ids(joined.where(F.col(id_col).isNull()).drop(id_col), keys, id_col, measure=False).df
     added = added.withColumn(id_col, F.col(id_col) + _last_id(stored, id_col))
     return joined.where(F.col(id_col).isNotNull()).unionByName(added)
 
@@ -89,6 +89,14 @@ def update_star(txn_rows: DataFrame, reps: DataFrame, root: str, cutoff: datetim
     """
     spark = txn_rows.sparkSession
     checkpoint_dir(spark)
+    with shuffles_for(spark, txn_rows.count()):
+        months = _add_files(txn_rows, reps, root, cutoff)
+    return updated_rep_facts(spark, root, months)
+
+
+def _add_files(txn_rows: DataFrame, reps: DataFrame, root: str, cutoff: datetime.datetime) -> list[str | None]:
+    """Write what the new files change in the star; returns the months summed again."""
+    spark = txn_rows.sparkSession
     names = new_files(txn_rows, cutoff).withColumnRenamed("file_name", "new_file")
     arrived = stage_txns(txn_rows.join(names, F.col("file_name") == F.col("new_file"), "left_semi")).checkpoint()
     matched = arrived.join(reps.select("rID"), F.col("repID") == F.col("rID"), "left_semi")
@@ -126,7 +134,7 @@ def update_star(txn_rows: DataFrame, reps: DataFrame, root: str, cutoff: datetim
     store.refresh_table(star.build_dim_rep(reps).unionByName(gone), STAR["dimRep"], locations["dimRep"])
     for name, rows in facts.items():
         store.replace_folders(rows, STAR[name], locations[name])
-    return updated_rep_facts(spark, root, months)
+    return months
 
 
 def updated_rep_facts(spark: SparkSession, root: str, months: list[str | None]) -> DataFrame:
