@@ -49,3 +49,11 @@ def test_shuffles_of_a_load_grow_with_its_rows(spark):
     assert spark.conf.get(key) == before
     with shuffles_for(spark, 10):
         assert spark.conf.get(key) == before
+
+
+def test_loads_read_files_in_parts_that_fit_a_task(spark):
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    with shuffles_for(spark, 10):
+        assert spark.conf.get(key) == "16m"
+    assert spark.conf.get(key) == before
