@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from salesmart.plans import normalize, star
 from salesmart.schema import MONEY_SUM
+from salesmart.session import checkpoint_dir, shuffles_for
 
 
 def _layer(name: str, df: DataFrame, sales: str, units: str, txns) -> DataFrame:
@@ -46,14 +47,20 @@ def reconcile_layers(staged: DataFrame, reps: DataFrame) -> DataFrame:
     """Build every layer from staged sales and reps and total each one.
 
     The totals are those of the built tables, so a row lost anywhere on the way,
-    numbering included, shows up as a difference.
+    numbering included, shows up as a difference. Staged sales and their daily totals feed
+    several layers, so both are computed once and stored in the checkpoint folder.
     """
-    lookups = normalize.build_lookups(staged)
-    sales = normalize.build_sales(staged, lookups).df
-    matched = star.matched_totals(staged, reps)
-    dim_date = star.build_dim_date(staged)
-    sales_facts = star.build_sales_facts(matched, dim_date, star.build_dim_region(reps)).df
-    rep_facts = star.build_rep_facts(matched, dim_date, lookups.products).df
+    spark = staged.sparkSession
+    checkpoint_dir(spark)
+    with shuffles_for(spark, 0):  # the rows stay dealt out as they are read here
+        staged = staged.checkpoint(eager=True)
+    with shuffles_for(spark, staged.count()):
+        lookups = normalize.build_lookups(staged)
+        sales = normalize.build_sales(staged, lookups).df
+        matched = star.matched_totals(staged, reps).checkpoint(eager=True)
+        dim_date = star.build_dim_date(staged)
+        sales_facts = star.build_sales_facts(matched, dim_date, star.build_dim_region(reps)).df
+        rep_facts = star.build_rep_facts(matched, dim_date, lookups.products).df
     rep_ids = reps.select(F.col("rID").alias("_rid")).distinct()
     unmatched = staged.join(rep_ids, staged["repID"] == rep_ids["_rid"], "left_anti")
     return layer_totals(staged, sales, unmatched, sales_facts, rep_facts)

@@ -45,3 +45,10 @@ def test_star_reports_answer_from_the_stored_star(spark, data_dir):
         common = [name for name in found.columns if name in direct.columns]
         got = found.filter(F.col("report") == report).select(*common).collect()
         assert sorted(map(str, got)) == sorted(map(str, direct.select(*common).collect()))
+
+
+def test_reconciled_layers_share_the_sales_staged_once(spark, data_dir):
+    found = jobs.reconcile_layers(spark, os.path.join(data_dir, "sf0.001"))
+    assert not [name for name in found.inputFiles() if "txn_rows" in name]
+    layers = {row.layer: row for row in found.collect()}
+    assert layers["staged"][1:] == layers["sales"][1:] and layers["staged"].totalTxns > 0
